@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteenwatch.config import DEFAULT_SNAPSHOT_DT
-from canteenwatch.plans import checks, dimensions
+from canteenwatch.plans import checks, deliveries, dimensions, samples
 from canteenwatch.sources.tables import Tables
 
 
@@ -185,3 +185,126 @@ def approx_distinct_checked_staff(spark: SparkSession, base_dir: str, dt: str =
         F.col("restaurant_id").alias("catering_id"), "organ_no")
     return (facts.join(mapped, "catering_id").groupBy("organ_no")
             .agg(F.approx_count_distinct("safeter_id", relative_error).cast("double").alias("approx_staff")))
+
+
+# ------------------------------------------------------------------- samples
+
+def sample_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collected sample versions with parsed times and business day."""
+    return samples.sample_facts(Tables(spark, base_dir).topic("sample_cdc"))
+
+
+def _sample_inputs(spark, base_dir, dt):
+    t = Tables(spark, base_dir)
+    return samples.sample_facts(t.topic("sample_cdc")), Dimensions(t, dt).staff_org()
+
+
+def sample_summary(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """District food-sample retention headline per business day."""
+    return samples.sample_summary(*_sample_inputs(spark, base_dir, dt))
+
+
+def sample_by_school(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Published per-school daily food-sample KPIs."""
+    return samples.sample_by_school(*_sample_inputs(spark, base_dir, dt))
+
+
+def sample_board(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """One JSON board per business day of the published school sample rows."""
+    return samples.sample_board(sample_by_school(spark, base_dir, dt))
+
+
+def sample_summary_window(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """District sample headline with its business-day window bounds."""
+    return samples.sample_summary_window(sample_summary(spark, base_dir, dt))
+
+
+def sample_summary_latest_state(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """District sample headline over each sample's latest collected version only."""
+    return samples.sample_summary_latest_state(*_sample_inputs(spark, base_dir, dt))
+
+
+def sample_retention_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collected sample: first day, longest retention, 48-hour compliance."""
+    return samples.sample_retention_detail(sample_facts(spark, base_dir))
+
+
+def sample_label_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verified sample labels with true time and business day."""
+    return samples.sample_label_facts(Tables(spark, base_dir).topic("sample_label_cdc"))
+
+
+def distinct_dishes(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Distinct dishes with a verified label per day at known canteens."""
+    t = Tables(spark, base_dir)
+    return samples.distinct_dishes(samples.sample_label_facts(t.topic("sample_label_cdc")),
+                                   Dimensions(t, dt).canteen_org())
+
+
+# ---------------------------------------------------------------- deliveries
+
+def delivery_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned delivery headers with record time and local time text."""
+    return deliveries.delivery_etl(Tables(spark, base_dir).topic("delivery_cdc"))
+
+
+def delivery_line_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned delivery lines (inspection results) with record time."""
+    return deliveries.delivery_line_clean(Tables(spark, base_dir).topic("delivery_line_cdc"))
+
+
+def deleted_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery ids removed at the source."""
+    return deliveries.deleted_deliveries(Tables(spark, base_dir).topic("delivery_cdc"))
+
+
+def _delivery_inputs(spark, base_dir, dt, keep_quantity=False):
+    t = Tables(spark, base_dir)
+    return (deliveries.delivery_etl(t.topic("delivery_cdc")),
+            deliveries.delivery_line_clean(t.topic("delivery_line_cdc"), keep_quantity),
+            Dimensions(t, dt).canteen_org())
+
+
+def delivery_summary(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                     compare: str = "numeric") -> DataFrame:
+    """District delivery headline per business day."""
+    return deliveries.delivery_summary(*_delivery_inputs(spark, base_dir, dt), compare=compare)
+
+
+def delivery_summary_excluding_deleted(spark: SparkSession, base_dir: str,
+                                       dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """District delivery headline without deliveries later deleted at the source."""
+    t = Tables(spark, base_dir)
+    headers, lines, org = _delivery_inputs(spark, base_dir, dt)
+    return deliveries.delivery_summary(headers, lines, org,
+                                       exclude=deliveries.deleted_deliveries(t.topic("delivery_cdc")))
+
+
+def delivery_by_school(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Published per-school daily delivery KPIs."""
+    return deliveries.delivery_by_school(*_delivery_inputs(spark, base_dir, dt))
+
+
+def delivery_by_school_reference_rules(spark: SparkSession, base_dir: str,
+                                       dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Per-school delivery KPIs under the original rules (text quantities, all-short as 0)."""
+    return deliveries.delivery_by_school(*_delivery_inputs(spark, base_dir, dt), compare="text",
+                                         all_short_as_zero=True)
+
+
+def delivery_board(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """One JSON board per business day of the published school delivery rows."""
+    return deliveries.delivery_board(delivery_by_school(spark, base_dir, dt))
+
+
+def delivery_shortfall_detail(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Goods that passed inspection but arrived short, per school and day."""
+    return deliveries.delivery_shortfall_detail(*_delivery_inputs(spark, base_dir, dt))
+
+
+def delivery_line_metrics(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Earlier line counts: lines of started deliveries and exact-quantity goods."""
+    t = Tables(spark, base_dir)
+    headers, lines, org = _delivery_inputs(spark, base_dir, dt, keep_quantity=True)
+    return deliveries.delivery_line_metrics(headers, lines, org,
+                                            deliveries.deleted_deliveries(t.topic("delivery_cdc")))

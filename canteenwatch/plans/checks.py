@@ -15,6 +15,7 @@ from canteenwatch.functions import findings
 from canteenwatch.functions.numbers import pct, whole_number
 from canteenwatch.functions.time import business_date, day_end, hours_between, wall_millis_to_instant
 from canteenwatch.operators.board import collect_board
+from canteenwatch.operators.counting import distinct_counts
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.operators.lookup import label_codes
 from canteenwatch.sources.cdc import parse_changes, upserts
@@ -136,9 +137,7 @@ def _in_scope(staff_days: DataFrame, org: DataFrame) -> DataFrame:
 
 
 def _counts(df: DataFrame, keys) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.countDistinct("safeter_id").alias("checked"),
-        F.countDistinct(F.when(F.col("passed"), F.col("safeter_id"))).alias("passed"))
+    return distinct_counts(df, keys, "safeter_id", "checked", {"passed": F.col("passed")})
 
 
 def _district_staff(headcount_df: DataFrame) -> DataFrame:
