@@ -7,12 +7,21 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteenwatch.config import DEFAULT_SNAPSHOT_DT
-from canteenwatch.plans import checks, deliveries, dimensions, samples
-from canteenwatch.sources.tables import Tables
+from canteenwatch.functions.numbers import whole_number
+from canteenwatch.functions.time import iso_instant
+from canteenwatch.operators.diff import restatement, rows_not_in
+from canteenwatch.operators.latest import latest_by_key
+from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, messages, quality, samples, \
+    state
+from canteenwatch.session import run_dir
+from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days
+from canteenwatch.sources.tables import TOPICS, Tables
 
 
 class Dimensions:
@@ -103,13 +112,6 @@ def symptom_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return abnormal_check_clean(spark, base_dir).select("id", "enquiry_item")
 
 
-def check_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merged daily check facts of both check topics."""
-    t = Tables(spark, base_dir)
-    normal, abnormal = _check_topics(t)
-    return checks.check_facts(normal, abnormal, t.enquiry_items())
-
-
 def _check_kpi_inputs(spark, base_dir, dt, district):
     t = Tables(spark, base_dir)
     normal, abnormal = _check_topics(t)
@@ -243,11 +245,6 @@ def distinct_dishes(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSH
 
 # ---------------------------------------------------------------- deliveries
 
-def delivery_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned delivery headers with record time and local time text."""
-    return deliveries.delivery_etl(Tables(spark, base_dir).topic("delivery_cdc"))
-
-
 def delivery_line_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned delivery lines (inspection results) with record time."""
     return deliveries.delivery_line_clean(Tables(spark, base_dir).topic("delivery_line_cdc"))
@@ -308,3 +305,267 @@ def delivery_line_metrics(spark: SparkSession, base_dir: str, dt: str = DEFAULT_
     headers, lines, org = _delivery_inputs(spark, base_dir, dt, keep_quantity=True)
     return deliveries.delivery_line_metrics(headers, lines, org,
                                             deliveries.deleted_deliveries(t.topic("delivery_cdc")))
+
+
+# ----------------------------------------------------------- writing ETL jobs
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
+
+
+def store_check_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Check ETL run: write cleaned normal and abnormal checks, the merged facts by day, and rejects.
+
+    Tables are overwritten per business day, so a rerun adds no duplicates.
+    Returns the output folder.
+    """
+    out = _out(spark, out_dir, "check_etl")
+    t = Tables(spark, base_dir)
+    normal, abnormal = _check_topics(t)
+    overwrite_days(checks.normal_check_clean(normal), f"{out}/normal_check")
+    overwrite_days(checks.abnormal_check_clean(abnormal, t.enquiry_items()), f"{out}/abnormal_check")
+    overwrite_days(checks.check_facts(normal, abnormal, t.enquiry_items()), f"{out}/check_fact")
+    rejected = quality.rejects("normal_check_cdc", normal).unionByName(quality.rejects("abnormal_check_cdc", abnormal))
+    overwrite_days(rejected, f"{out}/rejects", ["topic"])
+    return out
+
+
+def check_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merged daily check facts of both topics, as stored by the check ETL run."""
+    out = store_check_facts(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out}/check_fact").select(*checks.CHECK_ETL_COLUMNS)
+
+
+def store_delivery_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Delivery ETL run: write cleaned headers and lines by day, and rejects of both topics."""
+    out = _out(spark, out_dir, "delivery_etl")
+    t = Tables(spark, base_dir)
+    overwrite_days(deliveries.delivery_etl(t.topic("delivery_cdc")), f"{out}/delivery")
+    overwrite_days(deliveries.delivery_line_clean(t.topic("delivery_line_cdc")), f"{out}/delivery_line")
+    rejected = (quality.rejects("delivery_cdc", t.topic("delivery_cdc"))
+                .unionByName(quality.rejects("delivery_line_cdc", t.topic("delivery_line_cdc"))))
+    overwrite_days(rejected, f"{out}/rejects", ["topic"])
+    return out
+
+
+def delivery_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned delivery headers, as stored by the delivery ETL run."""
+    out = store_delivery_facts(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out}/delivery").select(*deliveries.HEADER_COLUMNS, "event_ts", "biz_date",
+                                                        "event_time_local")
+
+
+# --------------------------------------------------------------- data quality
+
+def cdc_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine every unusable raw record of all six topics; returns the rejects table."""
+    t = Tables(spark, base_dir)
+    parts = [quality.rejects(name, t.topic(name)) for name in TOPICS]
+    out = union_all(parts)
+    path = f"{_out(spark, out_dir, 'cdc_rejects')}/rejects"
+    overwrite_days(out, path, ["topic"])
+    return spark.read.parquet(path).select(*quality.REJECT_COLUMNS)
+
+
+def reconciliation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: stored rows, distinct records and messages, tombstones, damaged values, facts."""
+    t = Tables(spark, base_dir)
+    return union_all([quality.reconciliation(name, t.topic(name), t.enquiry_items()) for name in TOPICS])
+
+
+def replay_from_midnight(spark: SparkSession, base_dir: str, as_of: datetime = datetime(2025, 4, 20, 4, 0, 0),
+                         days_back: int = 1) -> DataFrame:
+    """Raw-check records a job restarted at ``as_of`` (UTC) replays."""
+    return quality.replay_from_midnight(Tables(spark, base_dir).topic("normal_check_cdc"), as_of, days_back)
+
+
+# ------------------------------------------------------------- current state
+
+def _merged_state(spark, log: DataFrame, fields, out_dir, name) -> DataFrame:
+    table = KeyedTable(spark, f"{_out(spark, out_dir, name)}/table", "_kid", "offset")
+    latest = latest_by_key(log, ["_kid"], ["offset", "partition"], ["_upsert", "offset", "timestamp", *fields])
+    return table.merge(latest)
+
+
+def _state_job(spark, base_dir, topic, columns, out_dir, name) -> DataFrame:
+    from canteenwatch.sources.cdc import TOPIC_FIELDS
+    t = Tables(spark, base_dir)
+    fields = TOPIC_FIELDS[topic]
+    merged = _merged_state(spark, state.change_log(t.topic(topic), topic), fields, out_dir, name)
+    rows = merged.select(*fields, F.col("offset").alias("last_offset"), F.col("timestamp").alias("last_ts"))
+    return rows.select(*[expr.alias(n) for n, expr in columns.items()])
+
+
+def delivery_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current delivery headers, merged into a keyed table from the change log."""
+    c = F.col
+    return _state_job(spark, base_dir, "delivery_cdc", {
+        "id": c("id"), "catering_id": c("catering_id"), "status": c("status"), "accept_time": c("accept_time"),
+        "create_time": c("create_time"), "last_offset": c("last_offset"), "last_ts": c("last_ts")},
+        out_dir, "delivery_current_state")
+
+
+def delivery_line_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current delivery lines with their latest inspection result."""
+    c = F.col
+    return _state_job(spark, base_dir, "delivery_line_cdc", {
+        "id": c("id"), "distribution_id": c("distribution_id"), "distribution_sku_name": c("distribution_sku_name"),
+        "quantity": c("quantity"), "distribution_quantity": c("distribution_quantity"),
+        "valid_result": c("valid_result"), "valid_quantity": c("valid_quantity"),
+        "last_offset": c("last_offset"), "last_ts": c("last_ts")}, out_dir, "delivery_line_current_state")
+
+
+def sample_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current food samples, merged into a keyed table from the change log."""
+    c = F.col
+    return _state_job(spark, base_dir, "sample_cdc", {
+        "id": c("id"), "person_id": c("person_id"), "servings": whole_number(c("servings"), "int"),
+        "status": c("status"), "del_flag": c("del_flag"), "start_date": iso_instant(c("start_date")),
+        "end_date": iso_instant(c("end_date")), "modify_date": iso_instant(c("modify_date")),
+        "last_offset": c("last_offset")}, out_dir, "sample_current_state")
+
+
+def abnormal_check_review_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest supervisor review (audit code and message) of each abnormal check."""
+    return state.abnormal_review_state(Tables(spark, base_dir).topic("abnormal_check_cdc"))
+
+
+# ------------------------------------------------------------------ messages
+
+def check_csv_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned abnormal checks as quoted CSV lines, appended to a cleaned topic."""
+    msgs = messages.abnormal_check_messages(abnormal_check_clean(spark, base_dir))
+    path = f"{_out(spark, out_dir, 'check_csv_messages')}/abnormal_check_csv"
+    append_messages(msgs.select(F.col("id").alias("key"), "value"), path, batch_id=0)
+    return spark.read.parquet(f"{path}/batch=0").select(F.col("key").alias("id"), "value")
+
+
+def csv_message_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows read back from the cleaned abnormal-check CSV lines."""
+    return messages.parse_abnormal_messages(messages.abnormal_check_messages(abnormal_check_clean(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- dimensions
+
+def _dimension_inputs(t: Tables, dts, district=None):
+    return dimension_log.dimension_tables(t.snapshot("school_snapshot", dts), t.snapshot("canteen_snapshot", dts),
+                                          t.snapshot("staff_snapshot", dts),
+                                          t.snapshot("restaurant_info_snapshot", dts), district)
+
+
+def dimension_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 4, 29),
+                      out_dir: str | None = None, district: str | None = None) -> DataFrame:
+    """Daily dimension job: write the four dimensions of ``as_of`` and publish the keyed log."""
+    t = Tables(spark, base_dir)
+    dims = _dimension_inputs(t, dimension_log.snapshot_dates(as_of, as_of), district)
+    out = _out(spark, out_dir, "dimension_refresh")
+    current_dt = (as_of - timedelta(days=1)).strftime("%Y%m%d")
+    for name, df in dims.items():
+        overwrite_days(df.where(F.col("dt") == current_dt), f"{out}/{name}", ["dt"])
+    log = dimension_log.dimension_log(dims, as_of, as_of)
+    overwrite_days(log, f"{out}/log", ["as_of"])
+    return spark.read.parquet(f"{out}/log").where(F.col("as_of") == F.lit(as_of)).select("dim", "key", "value")
+
+
+def dimension_log_state(spark: SparkSession, base_dir: str, first_as_of: date = date(2025, 4, 2),
+                        last_as_of: date = date(2025, 4, 29)) -> DataFrame:
+    """Fold the dimension log of every run date in the range into its current state."""
+    t = Tables(spark, base_dir)
+    dims = _dimension_inputs(t, dimension_log.snapshot_dates(first_as_of, last_as_of))
+    return dimension_log.fold_log(dimension_log.dimension_log(dims, first_as_of, last_as_of))
+
+
+# ---------------------------------------------------------------- dashboards
+
+def _domain_results(spark, base_dir, dt, district):
+    return {
+        "summary": {"check": check_summary(spark, base_dir, dt, district),
+                    "sample": sample_summary(spark, base_dir, dt),
+                    "delivery": delivery_summary(spark, base_dir, dt)},
+        "schools": {"check": check_by_school(spark, base_dir, dt, district),
+                    "sample": sample_by_school(spark, base_dir, dt),
+                    "delivery": delivery_by_school(spark, base_dir, dt)},
+    }
+
+
+def district_daily_dashboard(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                             district: str | None = None) -> DataFrame:
+    """One row per day with the check, sample and delivery headlines side by side."""
+    s = _domain_results(spark, base_dir, dt, district)["summary"]
+    return dashboards.district_daily(s["check"], s["sample"], s["delivery"])
+
+
+def school_daily_scorecard(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                           district: str | None = None) -> DataFrame:
+    """One row per school and day combining its published figures of the three domains."""
+    r = _domain_results(spark, base_dir, dt, district)["schools"]
+    names = checks.school_name_map(Dimensions(Tables(spark, base_dir), dt).canteen_org())
+    return dashboards.school_daily(r["check"], r["sample"], r["delivery"], names)
+
+
+def summary_json_messages(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                          district: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The JSON message of each domain's published daily summary, written to the summary topic."""
+    s = _domain_results(spark, base_dir, dt, district)["summary"]
+    msgs = dashboards.summary_messages(s["check"], s["sample"], s["delivery"])
+    path = f"{_out(spark, out_dir, 'summary_json_messages')}/summary"
+    overwrite_days(msgs, path, ["domain", "biz_date"])
+    return spark.read.parquet(path).select("domain", "biz_date", "payload")
+
+
+BOARD_BUILDERS = {"check": checks.check_board, "sample": samples.sample_board, "delivery": deliveries.delivery_board}
+
+
+def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT, district: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Recompute and store every domain's summaries, school rows and boards for all days.
+
+    Each table is partitioned by ``biz_date`` and overwritten only for the
+    days recomputed.  Returns, per domain and day, the published school rows
+    and whether a summary row exists, read back from the stored tables.
+    """
+    out = _out(spark, out_dir, "kpi_backfill")
+    results = _domain_results(spark, base_dir, dt, district)
+    for domain in ("check", "sample", "delivery"):
+        overwrite_days(results["summary"][domain], f"{out}/{domain}/summary")
+        overwrite_days(results["schools"][domain], f"{out}/{domain}/by_school")
+        # The board is built from the stored school rows, not recomputed from the facts.
+        stored = spark.read.parquet(f"{out}/{domain}/by_school")
+        overwrite_days(BOARD_BUILDERS[domain](stored), f"{out}/{domain}/board")
+    stored_summary = {d: spark.read.parquet(f"{out}/{d}/summary") for d in ("check", "sample", "delivery")}
+    stored_schools = {d: spark.read.parquet(f"{out}/{d}/by_school") for d in ("check", "sample", "delivery")}
+    return dashboards.backfill_counts(stored_summary, stored_schools)
+
+
+# ------------------------------------------------------------ restatements
+
+def school_change_feed(spark: SparkSession, base_dir: str, cut: datetime = datetime(2025, 4, 15),
+                       dt: str = DEFAULT_SNAPSHOT_DT, district: str | None = None) -> DataFrame:
+    """School check rows that changed since the version published from records before ``cut``."""
+    t = Tables(spark, base_dir)
+    normal, abnormal = _check_topics(t)
+    dims = Dimensions(t, dt, district)
+    org, staff = dims.canteen_org(), dims.school_headcount()
+    before = F.col("timestamp") < F.lit(cut).cast("timestamp")
+    old = checks.check_by_school(checks.check_kpi_facts(normal.where(before), abnormal.where(before)), org, staff)
+    new = checks.check_by_school(checks.check_kpi_facts(normal, abnormal), org, staff)
+    return rows_not_in(new, old)
+
+
+def check_restatement_on_dim_refresh(spark: SparkSession, base_dir: str, old_dt: str = "20250414",
+                                     new_dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Published school check rows that change when dimensions move from ``old_dt`` to ``new_dt``."""
+    t = Tables(spark, base_dir)
+    facts = checks.check_kpi_facts(*_check_topics(t))
+    versions = []
+    for snap in (old_dt, new_dt):
+        dims = Dimensions(t, snap)
+        versions.append(checks.check_by_school(facts, dims.canteen_org(), dims.school_headcount()))
+    return restatement(versions[0], versions[1])
+
+
+def union_all(parts):
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
