@@ -569,3 +569,94 @@ def union_all(parts):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_sources(t: Tables, topics) -> dict[str, str]:
+    return {topic: t.path(topic) for topic in topics}
+
+
+def _kpi_stream(spark, base_dir, domain, dt, lateness_hours, work_dir, trigger_interval, columns):
+    from canteenwatch.streaming import kpi_stream
+    t = Tables(spark, base_dir)
+    work = _out(spark, work_dir, f"{domain.name}_kpi_stream")
+    publisher = kpi_stream.run_kpi_stream(spark, domain, _stream_sources(t, domain.topics), Dimensions(t, dt),
+                                          work, lateness_hours, trigger_interval)
+    return publisher.final_school_rows().select(*columns)
+
+
+CHECK_ROW_COLUMNS = ["biz_date", "id", "schId", "staffNum", "checkNum", "noPassNum", "execRate", "passRate"]
+SAMPLE_ROW_COLUMNS = ["biz_date", "schId", "schName", "sampleNum", "getCnt", "standardRate"]
+DELIVERY_ROW_COLUMNS = ["biz_date", "schId", "schName", "executeRate", "qualifiedRate", "notStandardRate"]
+
+
+def check_kpi_stream(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                     lateness_hours: float = 48.0, work_dir: str | None = None,
+                     trigger_interval: str | None = None) -> DataFrame:
+    """Streaming check KPIs over both check topics; returns the last published school rows."""
+    from canteenwatch.streaming.kpi_stream import CHECKS
+    return _kpi_stream(spark, base_dir, CHECKS, dt, lateness_hours, work_dir, trigger_interval, CHECK_ROW_COLUMNS)
+
+
+def check_kpi_stream_short_lateness(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                                    work_dir: str | None = None) -> DataFrame:
+    """Streaming check KPIs with a 3-second lateness: facts of closed days are dropped."""
+    return check_kpi_stream(spark, base_dir, dt, 3.0 / 3600.0, work_dir)
+
+
+def sample_kpi_stream(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                      lateness_hours: float = 48.0, work_dir: str | None = None,
+                      trigger_interval: str | None = None) -> DataFrame:
+    """Streaming food-sample KPIs; returns the last published school rows."""
+    from canteenwatch.streaming.kpi_stream import SAMPLES
+    return _kpi_stream(spark, base_dir, SAMPLES, dt, lateness_hours, work_dir, trigger_interval, SAMPLE_ROW_COLUMNS)
+
+
+def delivery_kpi_stream(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                        lateness_hours: float = 48.0, work_dir: str | None = None,
+                        trigger_interval: str | None = None) -> DataFrame:
+    """Streaming delivery KPIs over header and line topics; returns the last published school rows."""
+    from canteenwatch.streaming.kpi_stream import DELIVERIES
+    return _kpi_stream(spark, base_dir, DELIVERIES, dt, lateness_hours, work_dir, trigger_interval,
+                       DELIVERY_ROW_COLUMNS)
+
+
+def fact_ingest_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                       lateness_hours: float = 1.0e6, trigger_interval: str | None = None) -> DataFrame:
+    """Streaming ingest of all six topics; returns stored facts per topic and business day."""
+    from canteenwatch.streaming.ingest import VERSIONS, run_ingest
+    t = Tables(spark, base_dir)
+    work = _out(spark, work_dir, "fact_ingest_stream")
+    job = run_ingest(spark, _stream_sources(t, list(VERSIONS)), work, lateness_hours, trigger_interval)
+    return job.fact_counts()
+
+
+def board_refresh_history(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                          work_dir: str | None = None) -> DataFrame:
+    """Every board version the streaming check job published: one per changed day and batch."""
+    from canteenwatch.streaming import kpi_stream
+    t = Tables(spark, base_dir)
+    work = _out(spark, work_dir, "board_refresh_history")
+    publisher = kpi_stream.run_kpi_stream(spark, kpi_stream.CHECKS, _stream_sources(t, kpi_stream.CHECKS.topics),
+                                          Dimensions(t, dt), work, 48.0)
+    return publisher.board_versions()
+
+
+def early_partial_results(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                          work_dir: str | None = None, interval: str = "3 seconds") -> DataFrame:
+    """Run the check KPI streams on a processing-time trigger (partial results of the open day
+    every ``interval``) until the available records are processed; returns the published summaries."""
+    from canteenwatch.streaming import kpi_stream
+    t = Tables(spark, base_dir)
+    work = _out(spark, work_dir, "early_partial_results")
+    publisher = kpi_stream.KpiPublisher(spark, kpi_stream.CHECKS, Dimensions(t, dt), work, 48.0)
+    running = kpi_stream.run_streams(spark, kpi_stream.CHECKS.topics, _stream_sources(t, kpi_stream.CHECKS.topics),
+                                     publisher.process, f"{work}/checkpoints", trigger_interval=interval)
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return publisher.summary_versions()
