@@ -16,7 +16,7 @@ from canteenwatch.functions.time import business_date, wall_millis_to_instant
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, deliveries, quality, samples
 from canteenwatch.sources.cdc import RECORD_COLUMNS
-from canteenwatch.streaming.kpi_stream import run_streams
+from canteenwatch.streaming.kpi_stream import sample_stream_versions, run_streams
 from canteenwatch.streaming.store import FactStore
 
 
@@ -33,7 +33,7 @@ VERSIONS = {
         checks.normal_check_versions(r).where(F.col("sign_ms").isNotNull()).drop("value")),
     "abnormal_check_cdc": lambda r: _timed_by("sign_ms")(
         checks.abnormal_check_versions(r).where(F.col("sign_ms").isNotNull()).drop("value")),
-    "sample_cdc": lambda r: samples.sample_facts(r).withColumn("event_ts", F.col("modify_date")),
+    "sample_cdc": sample_stream_versions,
     "sample_label_cdc": lambda r: _timed_by("create_ms")(
         samples.sample_label_versions(r).where(F.col("create_ms").isNotNull()).drop("value")),
     "delivery_cdc": deliveries.delivery_etl,
@@ -51,7 +51,7 @@ def stored_facts(store: FactStore, topic: str) -> DataFrame | None:
         return None
     if topic in PER_ID:
         return latest_by_key(v, ["id"], checks.RECORD_ORDER, ["biz_date"])
-    return v.drop("event_ts").distinct()
+    return v.drop("event_ts", "timestamp").distinct()
 
 
 class Ingest:

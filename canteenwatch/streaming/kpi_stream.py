@@ -89,8 +89,10 @@ CHECKS = Domain("check", ["normal_check_cdc", "abnormal_check_cdc"], "id",
 
 # ----------------------------------------------------------------- samples
 
-def _sample_versions(records: DataFrame) -> DataFrame:
-    return samples.sample_facts(records).withColumn("event_ts", F.col("modify_date"))
+def sample_stream_versions(records: DataFrame) -> DataFrame:
+    usable = samples.sample_versions(records).where(F.col("servings").isNotNull() & F.col("modify_date").isNotNull())
+    facts = usable.withColumn("biz_date", business_date(F.col("modify_date")))
+    return facts.select(*samples.SAMPLE_FACT_COLUMNS, "timestamp", F.col("modify_date").alias("event_ts")).distinct()
 
 
 def _sample_compute(store, days, dims):
@@ -103,7 +105,7 @@ def _sample_compute(store, days, dims):
     return samples.sample_summary(facts, staff_org), school_rows, school_rows
 
 
-SAMPLES = Domain("sample", ["sample_cdc"], "schId", {"sample_cdc": _sample_versions}, _sample_compute)
+SAMPLES = Domain("sample", ["sample_cdc"], "schId", {"sample_cdc": sample_stream_versions}, _sample_compute)
 
 
 # -------------------------------------------------------------- deliveries

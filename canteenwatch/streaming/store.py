@@ -4,8 +4,8 @@ Each micro-batch writes the cleaned fact versions of one topic under its
 own ``batch=<id>`` folder, partitioned by ``biz_date``.  A retried batch
 overwrites its folder, so replays and restarts never double a fact, and
 readers deduplicate versions exactly as the batch clean queries do.
-A small per-batch watermark table records the latest event time seen, from
-which later batches decide which facts arrived too late.
+A fact whose record arrived too long after its business day closed is
+dropped as late.
 """
 
 from __future__ import annotations
@@ -29,32 +29,23 @@ class FactStore:
     def _batches(self, topic: str) -> list[str]:
         return [n for n in list_children(self.spark, self._topic_dir(topic)) if n.startswith("batch=")]
 
-    def previous_watermark(self, topic: str, batch_id: int):
-        """Latest event time stored by earlier batches of ``topic`` (None before the first)."""
-        path = f"{self.root}/watermark/{topic}"
-        if not list_children(self.spark, path):
-            return None
-        row = (self.spark.read.parquet(path).where(F.col("batch") < batch_id)
-               .agg(F.max("max_event_ts").alias("m")).first())
-        return row["m"] if row else None
-
     def append(self, topic: str, batch_id: int, versions: DataFrame, lateness_hours: float) -> list[date]:
         """Store a batch's versions (``event_ts`` and ``biz_date`` required); return the days touched.
 
-        A version whose day closed ``lateness_hours`` or more before the
-        previous watermark is dropped as late.
+        A version whose record reached the broker (``timestamp``, or the
+        event time when the topic is timed by the broker) more than
+        ``lateness_hours`` after its business day closed is dropped as late.
+        The rule looks only at the record itself, so the stored facts do not
+        depend on how records were cut into batches.
         """
-        mark = self.previous_watermark(topic, batch_id)
-        if mark is not None:
-            lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(lateness_hours) * 3600.0))
-            limit = F.lit(mark).cast("timestamp") - lateness
-            versions = versions.where(day_end(F.col("biz_date")) > limit)
+        arrived = F.col("timestamp") if "timestamp" in versions.columns else F.col("event_ts")
+        lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(lateness_hours) * 3600.0))
+        versions = versions.where(arrived <= day_end(F.col("biz_date")) + lateness)
         path = f"{self._topic_dir(topic)}/batch={batch_id}"
         versions.write.mode("overwrite").partitionBy("biz_date").parquet(path)
+        if not any(n.startswith("biz_date=") for n in list_children(self.spark, path)):
+            return []
         stored = self.spark.read.parquet(path)
-        summary = stored.agg(F.max("event_ts").alias("max_event_ts")).select(
-            F.lit(batch_id).alias("batch"), "max_event_ts")
-        summary.write.mode("overwrite").parquet(f"{self.root}/watermark/{topic}/part={batch_id}")
         return [r["biz_date"] for r in stored.select("biz_date").distinct().collect()]
 
     def versions(self, topic: str, days: list[date] | None = None, schema=None) -> DataFrame | None:
