@@ -1,0 +1,22 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for testing.
+
+The SQL reads the stored tables registered as views under their own names,
+with the default snapshot date and district.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# Job name -> SQL file beside the plan code.
+REFERENCE_SQL_FILES = {
+    "dim_headcount": "canteen_headcount.sql",
+    "sample_summary": "sample_daily_summary.sql",
+    "delivery_summary": "delivery_daily_summary.sql",
+}
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / REFERENCE_SQL_FILES[name]).read_text(encoding="utf-8")
