@@ -15,8 +15,21 @@ REFERENCE_SQL_FILES = {
     "dim_headcount": "canteen_headcount.sql",
     "sample_summary": "sample_daily_summary.sql",
     "delivery_summary": "delivery_daily_summary.sql",
+    "check_summary": "check_daily_summary.sql",
+    "check_by_school": "check_daily_by_school.sql",
 }
 
+# Shared pieces substituted into ``{name}`` placeholders.
+_PIECES = {"check_daily_facts": "check_daily_facts.sql", "canteen_headcount": "canteen_headcount.sql"}
+
+
+def _read(file_name: str) -> str:
+    return (_HERE / file_name).read_text(encoding="utf-8")
+
 
 def reference_sql(name: str) -> str:
-    return (_HERE / REFERENCE_SQL_FILES[name]).read_text(encoding="utf-8")
+    text = _read(REFERENCE_SQL_FILES[name])
+    for piece, file_name in _PIECES.items():
+        body = "\n".join(line for line in _read(file_name).splitlines() if not line.startswith("--"))
+        text = text.replace("{" + piece + "}", body)
+    return text
