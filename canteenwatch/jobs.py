@@ -316,15 +316,18 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def store_check_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
     """Check ETL run: write cleaned normal and abnormal checks, the merged facts by day, and rejects.
 
-    Tables are overwritten per business day, so a rerun adds no duplicates.
-    Returns the output folder.
+    Each topic is parsed once; the merged table is built from the two
+    stored tables.  Tables are overwritten per business day, so a rerun adds
+    no duplicates.  Returns the output folder.
     """
     out = _out(spark, out_dir, "check_etl")
     t = Tables(spark, base_dir)
     normal, abnormal = _check_topics(t)
     overwrite_days(checks.normal_check_clean(normal), f"{out}/normal_check")
     overwrite_days(checks.abnormal_check_clean(abnormal, t.enquiry_items()), f"{out}/abnormal_check")
-    overwrite_days(checks.check_facts(normal, abnormal, t.enquiry_items()), f"{out}/check_fact")
+    merged = checks.merge_check_facts(spark.read.parquet(f"{out}/normal_check"),
+                                      spark.read.parquet(f"{out}/abnormal_check"))
+    overwrite_days(merged, f"{out}/check_fact")
     rejected = quality.rejects("normal_check_cdc", normal).unionByName(quality.rejects("abnormal_check_cdc", abnormal))
     overwrite_days(rejected, f"{out}/rejects", ["topic"])
     return out
@@ -520,20 +523,49 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
                  out_dir: str | None = None) -> DataFrame:
     """Recompute and store every domain's summaries, school rows and boards for all days.
 
-    Each table is partitioned by ``biz_date`` and overwritten only for the
-    days recomputed.  Returns, per domain and day, the published school rows
-    and whether a summary row exists, read back from the stored tables.
+    Each raw topic is parsed once into a stored fact table partitioned by
+    ``biz_date``, and the dimensions are stored once; every output is then
+    computed from those tables.  Outputs are partitioned by ``biz_date`` and
+    overwritten only for the days recomputed.  Returns, per domain and day,
+    the published school rows and whether a summary row exists, read back
+    from the stored tables.
     """
     out = _out(spark, out_dir, "kpi_backfill")
-    results = _domain_results(spark, base_dir, dt, district)
-    for domain in ("check", "sample", "delivery"):
-        overwrite_days(results["summary"][domain], f"{out}/{domain}/summary")
-        overwrite_days(results["schools"][domain], f"{out}/{domain}/by_school")
+    t = Tables(spark, base_dir)
+    dims = Dimensions(t, dt, district)
+
+    def stored(df: DataFrame, name: str, days: bool = True) -> DataFrame:
+        path = f"{out}/{name}"
+        if days:
+            overwrite_days(df, path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    org = stored(dims.canteen_org(), "dims/canteen_org", days=False)
+    headcount = stored(dims.headcount(), "dims/headcount", days=False)
+    school_staff = stored(dims.school_headcount(), "dims/school_headcount", days=False)
+    staff_org = stored(dims.staff_org(), "dims/staff_org", days=False)
+    normal, abnormal = _check_topics(t)
+    check_facts = stored(checks.check_kpi_facts(normal, abnormal), "facts/check")
+    sample_facts = stored(samples.sample_facts(t.topic("sample_cdc")), "facts/sample")
+    headers = stored(deliveries.delivery_etl(t.topic("delivery_cdc")), "facts/delivery")
+    lines = stored(deliveries.delivery_line_clean(t.topic("delivery_line_cdc")), "facts/delivery_line")
+
+    results = {
+        "check": (checks.check_summary(check_facts, headcount, org),
+                  checks.check_by_school(check_facts, org, school_staff)),
+        "sample": (samples.sample_summary(sample_facts, staff_org), samples.sample_by_school(sample_facts, staff_org)),
+        "delivery": (deliveries.delivery_summary(headers, lines, org),
+                     deliveries.delivery_by_school(headers, lines, org)),
+    }
+    for domain, (summary, schools) in results.items():
+        overwrite_days(summary, f"{out}/{domain}/summary")
+        overwrite_days(schools, f"{out}/{domain}/by_school")
         # The board is built from the stored school rows, not recomputed from the facts.
-        stored = spark.read.parquet(f"{out}/{domain}/by_school")
-        overwrite_days(BOARD_BUILDERS[domain](stored), f"{out}/{domain}/board")
-    stored_summary = {d: spark.read.parquet(f"{out}/{d}/summary") for d in ("check", "sample", "delivery")}
-    stored_schools = {d: spark.read.parquet(f"{out}/{d}/by_school") for d in ("check", "sample", "delivery")}
+        overwrite_days(BOARD_BUILDERS[domain](spark.read.parquet(f"{out}/{domain}/by_school")), f"{out}/{domain}/board")
+    stored_summary = {d: spark.read.parquet(f"{out}/{d}/summary") for d in results}
+    stored_schools = {d: spark.read.parquet(f"{out}/{d}/by_school") for d in results}
     return dashboards.backfill_counts(stored_summary, stored_schools)
 
 

@@ -93,13 +93,13 @@ def abnormal_check_clean(records: DataFrame, enquiry_items: DataFrame) -> DataFr
     return abnormal_check_decoded(records, enquiry_items).select(*ABNORMAL_CLEAN_COLUMNS)
 
 
-def check_facts(normal_records: DataFrame, abnormal_records: DataFrame, enquiry_items: DataFrame) -> DataFrame:
-    """Merged daily check facts (flag '1' normal, '2' abnormal) in the published column layout."""
-    normal = normal_check_clean(normal_records).select(
+def merge_check_facts(normal_clean: DataFrame, abnormal_clean: DataFrame) -> DataFrame:
+    """Union of cleaned normal (flag '1') and abnormal (flag '2') checks in the published layout."""
+    normal = normal_clean.select(
         F.lit("1").alias("flag"), "id", "catering_id", "safeter_id", "event_ts", "biz_date", "temperature",
         F.lit("").alias("face_erro_item"), F.lit("").alias("hand_erro_item"), F.lit("").alias("ask_erro_item"),
         F.lit("").alias("rectification_results"), F.lit("").alias("err_photo"))
-    abnormal = abnormal_check_clean(abnormal_records, enquiry_items).select(
+    abnormal = abnormal_clean.select(
         F.lit("2").alias("flag"), "id", "catering_id", "safeter_id", "event_ts", "biz_date", "temperature",
         F.lit("").alias("face_erro_item"), F.col("hand_info").alias("hand_erro_item"),
         F.col("enquiry_item").alias("ask_erro_item"), F.lit("").alias("rectification_results"),
@@ -107,6 +107,11 @@ def check_facts(normal_records: DataFrame, abnormal_records: DataFrame, enquiry_
     return normal.unionByName(abnormal)
 
 
+def check_facts(normal_records: DataFrame, abnormal_records: DataFrame, enquiry_items: DataFrame) -> DataFrame:
+    """Merged daily check facts (flag '1' normal, '2' abnormal) in the published column layout."""
+    return merge_check_facts(normal_check_clean(normal_records), abnormal_check_clean(abnormal_records, enquiry_items))
+
+
 def check_kpi_facts(normal_records: DataFrame, abnormal_records: DataFrame) -> DataFrame:
     """The narrow fact columns KPIs read: ``flag, id, catering_id, safeter_id, event_ts, biz_date``.
 

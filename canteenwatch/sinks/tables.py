@@ -34,9 +34,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_days(df: DataFrame, path: str, partition_cols=("biz_date",)) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    The rebalance hint lets adaptive execution cluster rows by partition
+    value, splitting a large day over several tasks and merging small ones,
+    so each day gets a few files of the advisory size instead of one file
+    per task and day.
+    """
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
 
 
 def append_messages(df: DataFrame, path: str, batch_id: int | None = None) -> None:

@@ -30,7 +30,7 @@ from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, deliveries, samples
 from canteenwatch.sinks.tables import list_children
 from canteenwatch.sources.cdc import RECORD_COLUMNS
-from canteenwatch.streaming.store import FactStore
+from canteenwatch.streaming.store import FactStore, read_days, write_day_batches
 
 
 @dataclass
@@ -145,21 +145,16 @@ class KpiPublisher:
         self.store = FactStore(spark, self.root)
         self.lateness_hours = lateness_hours
 
-    def _published(self, kind: str) -> DataFrame | None:
-        path = f"{self.root}/published/{kind}"
-        if not list_children(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+    def _published(self, kind: str, days=None) -> DataFrame | None:
+        return read_days(self.spark, f"{self.root}/published/{kind}", days)
 
     def _last_published_schools(self, days, exclude: tuple[str, int]) -> DataFrame | None:
-        log = self._published("school")
+        log = self._published("school", days)
         if log is None:
             return None
-        log = log.where(~((F.col("t") == exclude[0]) & (F.col("b") == exclude[1])))
-        if days is not None:
-            log = log.where(F.col("biz_date").isin(list(days)))
+        log = log.where(~((F.col("t") == exclude[0]) & (F.col("batch") == exclude[1])))
         key = ["biz_date", self.domain.school_key]
-        cols = [c for c in log.columns if c not in key + ["t", "b", "_version"]]
+        cols = [c for c in log.columns if c not in key + ["t", "batch", "_version"]]
         latest = latest_by_key(log, key, ["_version"], cols)
         return latest.where(~F.col("_retracted")).drop("_retracted")
 
@@ -187,11 +182,13 @@ class KpiPublisher:
                     .withColumn("_retracted", F.lit(True)).select(*current.columns))
             changed = changed.unionByName(gone)
         out = f"{self.root}/published"
-        changed.select(*changed.columns, *tag).write.mode("overwrite").parquet(f"{out}/school/t={topic}/b={batch_id}")
-        (summary.select(*summary.columns, *tag).write.mode("overwrite")
-         .parquet(f"{out}/summary/t={topic}/b={batch_id}"))
-        board = BOARDS[self.domain.name](self._last_published_schools(days, ("", -1)))
-        board.select(*board.columns, *tag).write.mode("overwrite").parquet(f"{out}/board/t={topic}/b={batch_id}")
+        t = F.lit(topic).alias("t")
+        write_day_batches(changed.select(*changed.columns, *tag, t), f"{out}/school", batch_id, ["t"])
+        write_day_batches(summary.select(*summary.columns, *tag, t), f"{out}/summary", batch_id, ["t"])
+        latest = self._last_published_schools(days, ("", -1))
+        if latest is not None:
+            board = BOARDS[self.domain.name](latest)
+            write_day_batches(board.select(*board.columns, *tag, t), f"{out}/board", batch_id, ["t"])
 
     def board_versions(self) -> DataFrame:
         """Every published board: ``biz_date, schools, board`` plus the publishing topic and batch."""
@@ -206,7 +203,7 @@ class KpiPublisher:
         rows = self._published("summary")
         if rows is None:
             raise ValueError("nothing published yet")
-        cols = [c for c in rows.columns if c not in ("t", "b", "_version")]
+        cols = [c for c in rows.columns if c not in ("t", "batch", "_version")]
         return rows.select(*cols, F.col("_version.topic").alias("topic"), F.col("_version.batch").alias("batch"))
 
     def final_school_rows(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """Fact store shared by the streaming jobs.
 
-Each micro-batch writes the cleaned fact versions of one topic under its
-own ``batch=<id>`` folder, partitioned by ``biz_date``.  A retried batch
-overwrites its folder, so replays and restarts never double a fact, and
-readers deduplicate versions exactly as the batch clean queries do.
-A fact whose record arrived too long after its business day closed is
-dropped as late.
+Cleaned fact versions are stored per topic in day-first folders,
+``<topic>/biz_date=<day>/batch=<id>``, written with dynamic partition
+overwrite: a retried batch replaces exactly its own folders, so replays and
+restarts never double a fact, and a recomputation reads only the folders of
+the days it needs instead of listing every batch ever written.  Readers
+deduplicate versions exactly as the batch clean queries do.  A fact whose
+record arrived too long after its business day closed is dropped as late.
 """
 
 from __future__ import annotations
@@ -16,7 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteenwatch.functions.time import day_end
-from canteenwatch.sinks.tables import list_children
+from canteenwatch.sinks.tables import exists, list_children
+
+
+def write_day_batches(df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
+    """Write ``df`` under ``path/biz_date=<d>/[extra=.../]batch=<id>``, replacing only those folders."""
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cols = ["biz_date", *extra_partitions, "batch"]
+    (df.withColumn("batch", F.lit(batch_id)).hint("rebalance", "biz_date")
+     .write.mode("overwrite").partitionBy(*cols).parquet(path))
+
+
+def read_days(spark: SparkSession, path: str, days: list[date] | None) -> DataFrame | None:
+    """Rows stored under ``path`` for ``days`` (all days when None), listing only those folders."""
+    if not list_children(spark, path):
+        return None
+    if days is None:
+        return spark.read.parquet(path)
+    folders = [f"{path}/biz_date={d.isoformat()}" for d in days]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders)
 
 
 class FactStore:
@@ -26,9 +48,6 @@ class FactStore:
     def _topic_dir(self, topic: str) -> str:
         return f"{self.root}/facts/{topic}"
 
-    def _batches(self, topic: str) -> list[str]:
-        return [n for n in list_children(self.spark, self._topic_dir(topic)) if n.startswith("batch=")]
-
     def append(self, topic: str, batch_id: int, versions: DataFrame, lateness_hours: float) -> list[date]:
         """Store a batch's versions (``event_ts`` and ``biz_date`` required); return the days touched.
 
@@ -40,20 +59,16 @@ class FactStore:
         """
         arrived = F.col("timestamp") if "timestamp" in versions.columns else F.col("event_ts")
         lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(lateness_hours) * 3600.0))
-        versions = versions.where(arrived <= day_end(F.col("biz_date")) + lateness)
-        path = f"{self._topic_dir(topic)}/batch={batch_id}"
-        versions.write.mode("overwrite").partitionBy("biz_date").parquet(path)
-        if not any(n.startswith("biz_date=") for n in list_children(self.spark, path)):
-            return []
-        stored = self.spark.read.parquet(path)
-        return [r["biz_date"] for r in stored.select("biz_date").distinct().collect()]
-
-    def versions(self, topic: str, days: list[date] | None = None, schema=None) -> DataFrame | None:
-        """All stored versions of ``topic``, optionally only of ``days`` (partition pruning)."""
-        if not self._batches(topic):
-            return None
-        df = self.spark.read.option("basePath", self._topic_dir(topic)).parquet(f"{self._topic_dir(topic)}/batch=*")
-        df = df.drop("batch")
-        if days is not None:
-            df = df.where(F.col("biz_date").isin(list(days)))
-        return df
+        kept = versions.where(arrived <= day_end(F.col("biz_date")) + lateness)
+        staged = f"{self.root}/staging/{topic}/batch={batch_id}"
+        kept.write.mode("overwrite").parquet(staged)
+        batch = self.spark.read.parquet(staged)
+        days = [r["biz_date"] for r in batch.select("biz_date").distinct().collect()]
+        if days:
+            write_day_batches(batch, self._topic_dir(topic), batch_id)
+        return days
+
+    def versions(self, topic: str, days: list[date] | None = None) -> DataFrame | None:
+        """Stored versions of ``topic``, optionally only of ``days``."""
+        df = read_days(self.spark, self._topic_dir(topic), days)
+        return None if df is None else df.drop("batch")
