@@ -136,11 +136,40 @@ BOARDS = {"check": checks.check_board, "sample": samples.sample_board, "delivery
 
 # --------------------------------------------------------------- publisher
 
+class FixedDimensions:
+    """Dimensions of one snapshot date, built once and kept for every micro-batch.
+
+    They are small next to the facts (one row per canteen, school or staff
+    member) and do not change while the job runs at a fixed date.
+    """
+
+    def __init__(self, dims):
+        self._dims, self._built = dims, {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = getattr(self._dims, name)().persist()
+        return self._built[name]
+
+    def canteen_org(self) -> DataFrame:
+        return self._get("canteen_org")
+
+    def headcount(self) -> DataFrame:
+        return self._get("headcount")
+
+    def school_headcount(self) -> DataFrame:
+        return self._get("school_headcount")
+
+    def staff_org(self) -> DataFrame:
+        return self._get("staff_org")
+
+
 class KpiPublisher:
     """Stores facts and publishes one domain's results from ``foreachBatch``."""
 
     def __init__(self, spark: SparkSession, domain: Domain, dims, work_dir: str, lateness_hours: float = 30.0):
-        self.spark, self.domain, self.dims = spark, domain, dims
+        self.spark, self.domain = spark, domain
+        self.dims = FixedDimensions(dims)
         self.root = work_dir.rstrip("/")
         self.store = FactStore(spark, self.root)
         self.lateness_hours = lateness_hours
@@ -203,8 +232,9 @@ class KpiPublisher:
         rows = self._published("summary")
         if rows is None:
             raise ValueError("nothing published yet")
-        cols = [c for c in rows.columns if c not in ("t", "batch", "_version")]
-        return rows.select(*cols, F.col("_version.topic").alias("topic"), F.col("_version.batch").alias("batch"))
+        cols = [c for c in rows.columns if c not in ("biz_date", "t", "batch", "_version")]
+        return rows.select("biz_date", *cols, F.col("_version.topic").alias("topic"),
+                           F.col("_version.batch").alias("batch"))
 
     def final_school_rows(self) -> DataFrame:
         """The last published row of every (day, school) that is not retracted."""

@@ -15,30 +15,43 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canteenwatch.functions.time import day_end
-from canteenwatch.sinks.tables import exists, list_children
+from canteenwatch.sinks.tables import list_children
+
+
+# Schemas of the tables written by this process, so that reading them back
+# needs no footer-reading job to infer the schema again.
+_WRITTEN_SCHEMAS: dict[str, T.StructType] = {}
 
 
 def write_day_batches(df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
     """Write ``df`` under ``path/biz_date=<d>/[extra=.../]batch=<id>``, replacing only those folders."""
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cols = ["biz_date", *extra_partitions, "batch"]
-    (df.withColumn("batch", F.lit(batch_id)).hint("rebalance", "biz_date")
-     .write.mode("overwrite").partitionBy(*cols).parquet(path))
+    out = df.withColumn("batch", F.lit(batch_id))
+    out.hint("rebalance", "biz_date").write.mode("overwrite").partitionBy(*cols).parquet(path)
+    data = [f for f in out.schema.fields if f.name not in cols]
+    parts = [f for c in cols for f in out.schema.fields if f.name == c]
+    _WRITTEN_SCHEMAS[path] = T.StructType(data + parts)
 
 
 def read_days(spark: SparkSession, path: str, days: list[date] | None) -> DataFrame | None:
     """Rows stored under ``path`` for ``days`` (all days when None), listing only those folders."""
-    if not list_children(spark, path):
+    present = [n for n in list_children(spark, path) if n.startswith("biz_date=")]
+    if not present:
         return None
+    reader = spark.read.option("basePath", path)
+    if path in _WRITTEN_SCHEMAS:
+        reader = reader.schema(_WRITTEN_SCHEMAS[path])
     if days is None:
-        return spark.read.parquet(path)
-    folders = [f"{path}/biz_date={d.isoformat()}" for d in days]
-    folders = [f for f in folders if exists(spark, f)]
+        return reader.parquet(path)
+    wanted = {f"biz_date={d.isoformat()}" for d in days}
+    folders = [f"{path}/{n}" for n in present if n in wanted]
     if not folders:
         return None
-    return spark.read.option("basePath", path).parquet(*folders)
+    return reader.parquet(*folders)
 
 
 class FactStore:
@@ -59,13 +72,15 @@ class FactStore:
         """
         arrived = F.col("timestamp") if "timestamp" in versions.columns else F.col("event_ts")
         lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(lateness_hours) * 3600.0))
-        kept = versions.where(arrived <= day_end(F.col("biz_date")) + lateness)
-        staged = f"{self.root}/staging/{topic}/batch={batch_id}"
-        kept.write.mode("overwrite").parquet(staged)
-        batch = self.spark.read.parquet(staged)
-        days = [r["biz_date"] for r in batch.select("biz_date").distinct().collect()]
-        if days:
-            write_day_batches(batch, self._topic_dir(topic), batch_id)
+        # Persisted for the two uses below; it keeps its lineage, so a lost
+        # executor's blocks are recomputed from the batch's source files.
+        kept = versions.where(arrived <= day_end(F.col("biz_date")) + lateness).persist()
+        try:
+            days = [r["biz_date"] for r in kept.select("biz_date").distinct().collect()]
+            if days:
+                write_day_batches(kept, self._topic_dir(topic), batch_id)
+        finally:
+            kept.unpersist()
         return days
 
     def versions(self, topic: str, days: list[date] | None = None) -> DataFrame | None:
