@@ -534,18 +534,14 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
     t = Tables(spark, base_dir)
     dims = Dimensions(t, dt, district)
 
-    def stored(df: DataFrame, name: str, days: bool = True) -> DataFrame:
+    def stored(df: DataFrame, name: str) -> DataFrame:
         path = f"{out}/{name}"
-        if days:
-            overwrite_days(df, path)
-        else:
-            df.write.mode("overwrite").parquet(path)
+        overwrite_days(df, path)
         return spark.read.parquet(path)
 
-    org = stored(dims.canteen_org(), "dims/canteen_org", days=False)
-    headcount = stored(dims.headcount(), "dims/headcount", days=False)
-    school_staff = stored(dims.school_headcount(), "dims/school_headcount", days=False)
-    staff_org = stored(dims.staff_org(), "dims/staff_org", days=False)
+    # Dimensions are small next to the facts and each is read by several outputs: cache them.
+    org, headcount = dims.canteen_org().persist(), dims.headcount().persist()
+    school_staff, staff_org = dims.school_headcount().persist(), dims.staff_org().persist()
     normal, abnormal = _check_topics(t)
     check_facts = stored(checks.check_kpi_facts(normal, abnormal), "facts/check")
     sample_facts = stored(samples.sample_facts(t.topic("sample_cdc")), "facts/sample")
@@ -564,6 +560,8 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
         overwrite_days(schools, f"{out}/{domain}/by_school")
         # The board is built from the stored school rows, not recomputed from the facts.
         overwrite_days(BOARD_BUILDERS[domain](spark.read.parquet(f"{out}/{domain}/by_school")), f"{out}/{domain}/board")
+    for df in (org, headcount, school_staff, staff_org):
+        df.unpersist()
     stored_summary = {d: spark.read.parquet(f"{out}/{d}/summary") for d in results}
     stored_schools = {d: spark.read.parquet(f"{out}/{d}/by_school") for d in results}
     return dashboards.backfill_counts(stored_summary, stored_schools)
