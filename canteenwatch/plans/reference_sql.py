@@ -17,6 +17,9 @@ REFERENCE_SQL_FILES = {
     "delivery_summary": "delivery_daily_summary.sql",
     "check_summary": "check_daily_summary.sql",
     "check_by_school": "check_daily_by_school.sql",
+    "sample_by_school": "sample_daily_by_school.sql",
+    "delivery_by_school": "delivery_daily_by_school.sql",
+    "delivery_by_school_reference_rules": "delivery_daily_by_school_original_rules.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
