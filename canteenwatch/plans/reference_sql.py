@@ -20,6 +20,9 @@ REFERENCE_SQL_FILES = {
     "sample_by_school": "sample_daily_by_school.sql",
     "delivery_by_school": "delivery_daily_by_school.sql",
     "delivery_by_school_reference_rules": "delivery_daily_by_school_original_rules.sql",
+    "normal_check_clean": "normal_check_rows.sql",
+    "sample_facts": "collected_sample_rows.sql",
+    "delivery_line_clean": "delivery_line_rows.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
