@@ -23,6 +23,7 @@ REFERENCE_SQL_FILES = {
     "normal_check_clean": "normal_check_rows.sql",
     "sample_facts": "collected_sample_rows.sql",
     "delivery_line_clean": "delivery_line_rows.sql",
+    "symptom_labels": "symptom_label_text.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
