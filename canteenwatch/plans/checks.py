@@ -232,9 +232,11 @@ def never_passed_staff(facts: DataFrame, org: DataFrame) -> DataFrame:
 
 def staff_daily_check_status(facts: DataFrame) -> DataFrame:
     """Per staff member and day: normal and abnormal check counts, first check, passed."""
+    # Facts hold one row per (flag, id), so counting rows counts distinct ids
+    # without expanding rows for two distinct aggregates.
     out = facts.groupBy("biz_date", "safeter_id").agg(
-        F.countDistinct(F.when(F.col("flag") == "1", F.col("id"))).alias("normal_checks"),
-        F.countDistinct(F.when(F.col("flag") == "2", F.col("id"))).alias("abnormal_checks"),
+        F.count(F.when((F.col("flag") == "1") & F.col("id").isNotNull(), F.lit(1))).alias("normal_checks"),
+        F.count(F.when((F.col("flag") == "2") & F.col("id").isNotNull(), F.lit(1))).alias("abnormal_checks"),
         F.min("event_ts").alias("first_check"))
     return out.withColumn("passed", F.col("normal_checks") > 0)
 

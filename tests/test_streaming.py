@@ -67,6 +67,17 @@ def test_check_stream_equals_batch(spark, base, scratch):
     same_rows(publisher.final_school_rows().select(*jobs.CHECK_ROW_COLUMNS), jobs.check_by_school(spark, base))
 
 
+def test_sample_stream_equals_batch(spark, base, scratch):
+    dims = jobs.Dimensions(Tables(spark, base))
+    work = f"{scratch}/work"
+
+    def run(sources):
+        return kpi_stream.run_kpi_stream(spark, kpi_stream.SAMPLES, sources, dims, work, 48.0, max_files_per_trigger=1)
+
+    publisher = run_in_two_phases(spark, base, scratch, kpi_stream.SAMPLES.topics, run)
+    same_rows(publisher.final_school_rows().select(*jobs.SAMPLE_ROW_COLUMNS), jobs.sample_by_school(spark, base))
+
+
 def test_delivery_stream_equals_batch_with_lines_first(spark, base, scratch):
     dims = jobs.Dimensions(Tables(spark, base))
     work = f"{scratch}/work"
