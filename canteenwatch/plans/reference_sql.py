@@ -24,10 +24,22 @@ REFERENCE_SQL_FILES = {
     "sample_facts": "collected_sample_rows.sql",
     "delivery_line_clean": "delivery_line_rows.sql",
     "symptom_labels": "symptom_label_text.sql",
+    "dim_canteen_school": "named_canteen_schools.sql",
+    "dim_canteen_org": "canteen_schools.sql",
+    "dim_staff_org": "staff_schools.sql",
+    "school_headcount": "school_staff_to_check.sql",
+    "deleted_deliveries": "removed_deliveries.sql",
+    "sample_label_facts": "verified_label_rows.sql",
+    "distinct_dishes": "daily_dishes.sql",
+    "staff_daily_check_status": "staff_check_status.sql",
+    "never_passed_staff": "staff_never_passed.sql",
+    "replay_from_midnight": "replayed_check_records.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
-_PIECES = {"check_daily_facts": "check_daily_facts.sql", "canteen_headcount": "canteen_headcount.sql"}
+_PIECES = {"check_daily_facts": "check_daily_facts.sql", "canteen_headcount": "canteen_headcount.sql",
+           "verified_label_rows": "verified_label_rows.sql", "normal_check_rows": "normal_check_rows.sql",
+           "abnormal_check_rows": "abnormal_check_rows.sql"}
 
 
 def _read(file_name: str) -> str:
