@@ -34,12 +34,24 @@ REFERENCE_SQL_FILES = {
     "staff_daily_check_status": "staff_check_status.sql",
     "never_passed_staff": "staff_never_passed.sql",
     "replay_from_midnight": "replayed_check_records.sql",
+    "delivery_etl": "delivery_header_rows.sql",
+    "delivery_current_state": "current_delivery_headers.sql",
+    "delivery_line_current_state": "current_delivery_lines.sql",
+    "abnormal_check_review_state": "current_check_reviews.sql",
+    "sample_current_state": "current_samples.sql",
+    "cdc_rejects": "rejected_records.sql",
+    "sample_retention_detail": "sample_retention.sql",
+    "late_fact_report": "checks_after_close.sql",
+    "unchecked_staff": "staff_without_check.sql",
+    "delivery_shortfall_detail": "passed_short_goods.sql",
+    "check_summary_since_start": "check_span_summary.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
 _PIECES = {"check_daily_facts": "check_daily_facts.sql", "canteen_headcount": "canteen_headcount.sql",
            "verified_label_rows": "verified_label_rows.sql", "normal_check_rows": "normal_check_rows.sql",
-           "abnormal_check_rows": "abnormal_check_rows.sql"}
+           "abnormal_check_rows": "abnormal_check_rows.sql", "collected_sample_rows": "collected_sample_rows.sql",
+           "delivery_header_rows": "delivery_header_rows.sql", "delivery_line_rows": "delivery_line_rows.sql"}
 
 
 def _read(file_name: str) -> str:
