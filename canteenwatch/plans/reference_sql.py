@@ -45,13 +45,19 @@ REFERENCE_SQL_FILES = {
     "unchecked_staff": "staff_without_check.sql",
     "delivery_shortfall_detail": "passed_short_goods.sql",
     "check_summary_since_start": "check_span_summary.sql",
+    "reconciliation_counts": "topic_reconciliation.sql",
+    "delivery_summary_excluding_deleted": "delivery_daily_summary_without_deleted.sql",
+    "delivery_line_metrics": "delivery_line_counts.sql",
+    "sample_summary_window": "sample_daily_summary_window.sql",
+    "sample_summary_latest_state": "sample_daily_summary_latest.sql",
 }
 
 # Shared pieces substituted into ``{name}`` placeholders.
 _PIECES = {"check_daily_facts": "check_daily_facts.sql", "canteen_headcount": "canteen_headcount.sql",
            "verified_label_rows": "verified_label_rows.sql", "normal_check_rows": "normal_check_rows.sql",
            "abnormal_check_rows": "abnormal_check_rows.sql", "collected_sample_rows": "collected_sample_rows.sql",
-           "delivery_header_rows": "delivery_header_rows.sql", "delivery_line_rows": "delivery_line_rows.sql"}
+           "delivery_header_rows": "delivery_header_rows.sql", "delivery_line_rows": "delivery_line_rows.sql",
+           "removed_deliveries": "removed_deliveries.sql"}
 
 
 def _read(file_name: str) -> str:
