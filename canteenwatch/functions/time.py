@@ -47,6 +47,11 @@ def local_text(ts: Column, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
     return F.date_format(ts + _hours(offset_hours), "yyyy-MM-dd HH:mm:ss")
 
 
+def local_text_instant(text: Column, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
+    """Local ``yyyy-MM-dd HH:mm:ss`` text -> the true instant; null if unparseable."""
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")) - _hours(offset_hours)
+
+
 def iso_instant(text: Column) -> Column:
     """ISO-8601 UTC text (``2025-04-03T02:11:09Z``) truncated to the second; null if unparseable."""
     return F.date_trunc("second", F.try_to_timestamp(text))

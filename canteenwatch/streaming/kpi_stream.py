@@ -167,8 +167,11 @@ class FixedDimensions:
 class KpiPublisher:
     """Stores facts and publishes one domain's results from ``foreachBatch``."""
 
-    def __init__(self, spark: SparkSession, domain: Domain, dims, work_dir: str, lateness_hours: float = 30.0):
+    def __init__(self, spark: SparkSession, domain: Domain, dims, work_dir: str, lateness_hours: float = 30.0,
+                 emit_unchanged: bool = False):
+        """``emit_unchanged`` publishes every school row of a changed day, not only the changed ones."""
         self.spark, self.domain = spark, domain
+        self.emit_unchanged = emit_unchanged
         self.dims = FixedDimensions(dims)
         self.root = work_dir.rstrip("/")
         self.store = FactStore(spark, self.root)
@@ -202,7 +205,7 @@ class KpiPublisher:
 
         prev = self._last_published_schools(days, (topic, batch_id))
         current = school_rows.withColumn("_retracted", F.lit(False))
-        if prev is None:
+        if prev is None or self.emit_unchanged:
             changed = current
         else:
             key = ["biz_date", self.domain.school_key]
@@ -288,9 +291,9 @@ def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str],
 
 def run_kpi_stream(spark: SparkSession, domain: Domain, sources: dict[str, str], dims, work_dir: str,
                    lateness_hours: float = 30.0, trigger_interval: str | None = None,
-                   max_files_per_trigger: int | None = None) -> KpiPublisher:
+                   max_files_per_trigger: int | None = None, emit_unchanged: bool = False) -> KpiPublisher:
     """Run (or start) the KPI streams of ``domain``; returns the publisher holding the results."""
-    publisher = KpiPublisher(spark, domain, dims, work_dir, lateness_hours)
+    publisher = KpiPublisher(spark, domain, dims, work_dir, lateness_hours, emit_unchanged)
     run_streams(spark, domain.topics, sources, publisher.process, f"{work_dir.rstrip('/')}/checkpoints",
                 trigger_interval, max_files_per_trigger)
     return publisher

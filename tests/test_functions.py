@@ -75,3 +75,8 @@ def test_csv_line_round_trip(spark):
 def test_json_payload_writes_nulls(spark):
     payload = text.json_payload({"a": F.lit(None).cast("int"), "b": F.lit(1.5)})
     assert one(spark, payload) == '{"a":null,"b":1.5}'
+
+
+def test_local_text_is_read_in_utc_plus_8(spark):
+    assert one(spark, tfn.local_text_instant(F.lit("2025-04-16 06:55:07"))) == dt.datetime(2025, 4, 15, 22, 55, 7)
+    assert one(spark, tfn.local_text_instant(F.lit("soon"))) is None
