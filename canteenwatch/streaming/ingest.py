@@ -40,9 +40,17 @@ VERSIONS = {
     "delivery_line_cdc": deliveries.delivery_line_clean,
 }
 
-# Topics whose facts are one row per id (latest record wins); the rest are distinct rows.
+# Topics whose facts are one row per id (latest record wins).
 PER_ID = ("normal_check_cdc", "abnormal_check_cdc", "sample_label_cdc")
 
+# Topics whose facts are distinct rows over these columns (record time included for deliveries).
+_STAMPED = ["event_ts", "biz_date", "event_time_local"]
+DISTINCT_COLUMNS = {
+    "sample_cdc": samples.SAMPLE_FACT_COLUMNS,
+    "delivery_cdc": deliveries.HEADER_COLUMNS + _STAMPED,
+    "delivery_line_cdc": deliveries.LINE_COLUMNS + _STAMPED,
+}
+
 
 def stored_facts(store: FactStore, topic: str) -> DataFrame | None:
     """The facts of ``topic`` in the store: ``id`` and ``biz_date`` of each clean row."""
@@ -51,7 +59,7 @@ def stored_facts(store: FactStore, topic: str) -> DataFrame | None:
         return None
     if topic in PER_ID:
         return latest_by_key(v, ["id"], checks.RECORD_ORDER, ["biz_date"])
-    return v.drop("event_ts", "timestamp").distinct()
+    return v.select(*DISTINCT_COLUMNS[topic]).distinct()
 
 
 class Ingest:

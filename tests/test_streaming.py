@@ -106,3 +106,16 @@ def test_ingest_stores_each_fact_once(spark, base, scratch):
         want = {(topic, r["biz_date"]): r["n"] for r in clean.groupBy("biz_date").count().withColumnRenamed("count", "n").collect()}
         got = {k: v for k, v in counts.items() if k[0] == topic}
         assert got == want, topic
+
+
+def test_ingest_counts_match_clean_queries_on_odd_tables(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    counts = {(r["topic"], r["biz_date"]): r["facts"]
+              for r in jobs.fact_ingest_stream(spark, base, work_dir=f"{scratch}/work").collect()}
+    t = Tables(spark, base)
+    from canteenwatch.plans import quality
+    want = {}
+    for topic in ingest.VERSIONS:
+        for r in quality.fact_rows(topic, t.topic(topic), t.enquiry_items()).groupBy("biz_date").count().collect():
+            want[(topic, r["biz_date"])] = r["count"]
+    assert counts == want
