@@ -45,7 +45,8 @@ def delivery_line_clean(records: DataFrame, keep_quantity: bool = False) -> Data
 
 def deleted_deliveries(records: DataFrame) -> DataFrame:
     """Delivery ids removed at the source, with the first delete's record time."""
-    deletes = parse_changes(records, "delivery_cdc").where((F.col("op") == "d") & F.col("before").isNotNull())
+    deletes = (parse_changes(records, "delivery_cdc", with_before=True)
+               .where((F.col("op") == "d") & F.col("before").isNotNull()))
     return (deletes.where(F.col("before.id").isNotNull())
             .groupBy(F.col("before.id").alias("id")).agg(F.min("timestamp").alias("deleted_ts")))
 
