@@ -51,7 +51,7 @@ def deleted_deliveries(records: DataFrame) -> DataFrame:
             .groupBy(F.col("before.id").alias("id")).agg(F.min("timestamp").alias("deleted_ts")))
 
 
-def numeric_full(line: DataFrame = None) -> Column:
+def numeric_full() -> Column:
     """Received at least what was sent, as decimal numbers; unparseable is never full."""
     return F.coalesce(quantity(F.col("valid_quantity")) >= quantity(F.col("distribution_quantity")), F.lit(False))
 

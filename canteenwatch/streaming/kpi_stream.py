@@ -25,7 +25,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteenwatch.functions.time import business_date
+from canteenwatch.functions.time import business_date, wall_millis_to_instant
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, deliveries, samples
 from canteenwatch.sinks.tables import list_children
@@ -51,7 +51,7 @@ def _check_versions(fn):
     def build(records: DataFrame) -> DataFrame:
         v = fn(records).where(F.col("sign_ms").isNotNull())
         v = v.select("partition", "offset", "timestamp", "id", "catering_id", "safeter_id", "sign_ms")
-        ts = checks.wall_millis_to_instant(F.col("sign_ms"))
+        ts = wall_millis_to_instant(F.col("sign_ms"))
         return v.withColumn("event_ts", ts).withColumn("biz_date", business_date(ts))
     return build
 
