@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler or notebook calls.  Each composes the
 plan functions of ``canteenwatch.plans`` over the raw topics and snapshots;
-nothing is collected to the driver.
+nothing is collected to Spark's driver.
 """
 
 from __future__ import annotations
@@ -283,7 +283,7 @@ def delivery_by_school(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNA
     return deliveries.delivery_by_school(*_delivery_inputs(spark, base_dir, dt))
 
 
-def delivery_by_school_reference_rules(spark: SparkSession, base_dir: str,
+def delivery_by_school_original_rules(spark: SparkSession, base_dir: str,
                                        dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
     """Per-school delivery KPIs under the original rules (text quantities, all-short as 0)."""
     return deliveries.delivery_by_school(*_delivery_inputs(spark, base_dir, dt), compare="text",

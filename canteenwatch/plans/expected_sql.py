@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for testing.
+"""SQL (DuckDB dialect) stating what some jobs return, for testing.
 
 The SQL reads the stored tables registered as views under their own names,
 with the default snapshot date and district.
@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Job name -> SQL file beside the plan code.
-REFERENCE_SQL_FILES = {
+EXPECTED_SQL_FILES = {
     "dim_headcount": "canteen_headcount.sql",
     "sample_summary": "sample_daily_summary.sql",
     "delivery_summary": "delivery_daily_summary.sql",
@@ -19,7 +19,7 @@ REFERENCE_SQL_FILES = {
     "check_by_school": "check_daily_by_school.sql",
     "sample_by_school": "sample_daily_by_school.sql",
     "delivery_by_school": "delivery_daily_by_school.sql",
-    "delivery_by_school_reference_rules": "delivery_daily_by_school_original_rules.sql",
+    "delivery_by_school_original_rules": "delivery_daily_by_school_original_rules.sql",
     "normal_check_clean": "normal_check_rows.sql",
     "sample_facts": "collected_sample_rows.sql",
     "delivery_line_clean": "delivery_line_rows.sql",
@@ -64,8 +64,8 @@ def _read(file_name: str) -> str:
     return (_HERE / file_name).read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
-    text = _read(REFERENCE_SQL_FILES[name])
+def expected_sql(name: str) -> str:
+    text = _read(EXPECTED_SQL_FILES[name])
     for piece, file_name in _PIECES.items():
         body = "\n".join(line for line in _read(file_name).splitlines() if not line.startswith("--"))
         text = text.replace("{" + piece + "}", body)
