@@ -39,7 +39,9 @@ def checked_staff(staff: DataFrame, canteen: DataFrame, district: str | None = N
     active canteens of the district.  ``district`` defaults, per date, to the
     largest district.
     """
-    canteens = canteen.select("dt", "id", "superior_id", "status", "del_flag").dropDuplicates(["dt", "id"])
+    # Copies of a canteen row are exact, and everything below is a semi join or a
+    # distinct count, so the canteen snapshot needs no deduplication here.
+    canteens = canteen.select("dt", "id", "superior_id", "status", "del_flag")
     if district is None:
         districts = largest_district(canteens)
     else:
@@ -49,8 +51,8 @@ def checked_staff(staff: DataFrame, canteen: DataFrame, district: str | None = N
               .select("dt", F.col("id").alias("catering_id")))
     people = (staff.where(F.col("job").isin(list(CHECKED_JOB_CODES)) & (F.col("status") == "1")
                           & (F.col("del_flag") == "0"))
-              .select("dt", "id", "catering_id").dropDuplicates(["dt", "id"]))
-    return people.join(active, ["dt", "catering_id"], "left_semi")
+              .select("dt", "id", "catering_id"))
+    return people.join(active, ["dt", "catering_id"], "left_semi").dropDuplicates(["dt", "id"])
 
 
 def headcount(staff: DataFrame, canteen: DataFrame, district: str | None = None) -> DataFrame:
