@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and published tables below it, so that every
-    executor sees them and they survive the loss of any one machine.
+    executor sees them and they survive the loss of any one machine. A session
+    in local mode, which has only one machine, gets a folder of its own where
+    the setting is missing.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="canteenwatch-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return base.rstrip("/")
