@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canteenwatch.llm import quality, shards, url_filter
-from canteenwatch.llm.tables import table
+from canteenwatch.llm import (
+    language,
+    mixing,
+    pieces,
+    quality,
+    secret_scan,
+    shards,
+    shingle_join,
+    url_filter,
+    vector_links,
+    warc,
+)
+from canteenwatch.llm.tables import stored, table
+from canteenwatch.session import run_dir
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +33,47 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may enter the corpus, judged by its address."""
     return url_filter.judge_urls(table(spark, tables_dir, "pages"), url_filter.train_url_model(spark))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many epochs of the mixed corpus take each document, and its leaf and tokens."""
+    mixed = mixing.mixed_copies(table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", *mixing.LEVELS, "n_tokens", "copies")
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document, and whether they decode to its text."""
+    tokenizer = pieces.PieceTokenizer.from_model(pieces.default_vocabulary())
+    return pieces.encode_documents(table(spark, tables_dir, "documents"), tokenizer)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and report each record."""
+    folder = run_dir(spark, "archives")
+    written = warc.write_archives(warc.plan_records(table(spark, tables_dir, "pages")), folder)
+    if stored(written, "archive_files").isEmpty():
+        return spark.createDataFrame([], "page_id long, payload_bytes long, payload_digest string, "
+                                         "record_type string, refers_to long")
+    return warc.read_archives(spark, folder).drop("url", "payload")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by models learned from three quarters of them."""
+    docs = table(spark, tables_dir, "documents")
+    return language.identify_languages(docs, language.learn_languages(docs))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return secret_scan.scan_documents(docs, secret_scan.train_field())
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their shingles."""
+    return shingle_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and verdict of every embedding."""
+    return vector_links.linked_vectors(table(spark, tables_dir, "embeddings"))

@@ -70,18 +70,18 @@ def _with_repeat_words(windowed: DataFrame) -> DataFrame:
                 F.aggregate(steps, F.lit(0), lambda total, step: total + step), F.lit(0))))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measurements the rules use, one row per row of ``docs``.
+def measure(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """Column ``carried`` and the measurements the rules use, one row per row of ``docs``.
 
     A null text counts as empty: every measurement is 0. Repeated rows are each
-    measured. Columns other than ``doc_id`` and ``text`` are ignored.
+    measured. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CLASS))
-    split = docs.select("doc_id", words(text).alias("words"), lines.alias("lines"),
+    split = docs.select(carried, words(text).alias("words"), lines.alias("lines"),
                         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).alias("n_symbols"))
     counted = split.select(
-        "doc_id", "n_symbols", F.length(F.array_join("words", "")).alias("word_chars"),
+        carried, "n_symbols", F.length(F.array_join("words", "")).alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
@@ -91,7 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
     windowed = counted.withColumns({
         "n_words": F.size("words"),
         "windows": F.transform(F.arrays_zip("words", *following), lambda window: F.xxhash64(window))})
-    return _with_repeat_words(windowed).select("doc_id", *[F.col(name).cast("long").alias(name) for name in (
+    return _with_repeat_words(windowed).select(carried, *[F.col(name).cast("long").alias(name) for name in (
         "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")])
 
 
@@ -141,3 +141,9 @@ def document_quality(docs: DataFrame) -> DataFrame:
     """The ledger of ``docs`` with the verdicts of the base and the current policy."""
     return judge(measure(docs)).withColumns({
         "base_failed": ~passes(POLICIES[BASE_POLICY]), "kept": passes(POLICIES[CURRENT_POLICY])})
+
+
+def acceptable_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the current policy, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return judge(measure(rows, "row")).filter(passes(POLICIES[CURRENT_POLICY])).select("row.*")
