@@ -146,4 +146,7 @@ def document_quality(docs: DataFrame) -> DataFrame:
 def acceptable_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the current policy, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return judge(measure(rows, "row")).filter(passes(POLICIES[CURRENT_POLICY])).select("row.*")
+    # The partition number ties the filter to the finished ledger. Without it, the
+    # optimizer moves the filter to the scan and repeats every measurement for each use.
+    ledger = judge(measure(rows, "row")).withColumn("part", F.spark_partition_id())
+    return ledger.filter(passes(POLICIES[CURRENT_POLICY]) & (F.col("part") >= 0)).select("row.*")
