@@ -28,9 +28,8 @@ MIN_SHARDS = 6
 NEIGHBOURS = 12
 BUILD_BEAM = 40
 FIRST_BEAM = 24
-# Vectors a shard audits, how many nearest ones of each it looks for, and the share to find.
+# Searches a shard audits, and the share of their links to find.
 AUDITED = 200
-AUDIT_NEAREST = 10
 AUDIT_RECALL = 0.98
 BLOCK = 1024
 
@@ -156,17 +155,26 @@ class SmallWorld:
         ids, scores = self._search_layer(queries, entry, 0, min(beam, len(self.vectors)), len(self.vectors))
         return np.where(np.isfinite(scores), self.order[ids], -1), scores
 
-    def audited_beam(self) -> int:
-        """The narrowest doubling of the first beam that finds enough of what a full scan finds."""
+    def audited_beam(self, min_cosine: float) -> int:
+        """The narrowest doubling of the first beam that finds enough of what a full scan finds.
+
+        The audit asks for vectors just similar enough to be linked with one of
+        the shard's own: the hardest searches that must succeed.
+        """
         n = len(self.vectors)
-        sample = np.random.default_rng(9).choice(n, min(n, AUDITED), replace=False)
-        nearest = min(n, AUDIT_NEAREST)
-        truth = np.argpartition(-(self.vectors[sample] @ self.vectors.T), nearest - 1, axis=1)[:, :nearest]
+        draw = np.random.default_rng(9)
+        sample = self.vectors[draw.choice(n, min(n, AUDITED), replace=False)]
+        aside = draw.normal(size=sample.shape).astype(np.float32)
+        aside -= np.einsum("ij,ij->i", aside, sample)[:, None] * sample
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        cosine = min_cosine + 0.1 * (1 - min_cosine)
+        queries = cosine * sample + math.sqrt(1 - cosine ** 2) * aside
+        truth = queries @ self.vectors.T >= min_cosine
         beam = FIRST_BEAM
         while beam < n:
-            found = self.search(self.vectors[sample], beam)[0]
-            hits = (self.order[truth][:, :, None] == found[:, None, :]).any(axis=2)
-            if hits.mean() >= AUDIT_RECALL:
+            cosines = self.search(queries, beam)[1]
+            wanted = np.minimum(truth.sum(axis=1), beam)  # a beam full of links is widened by the search
+            if (cosines >= min_cosine).sum() >= AUDIT_RECALL * wanted.sum():
                 break
             beam *= 2
         return beam
@@ -184,7 +192,7 @@ class ShardIndex:
     def __init__(self, names: np.ndarray, copies: np.ndarray, units: np.ndarray, min_cosine: float):
         self.names, self.copies, self.units, self.min_cosine = names, copies, units, min_cosine
         self.graph = SmallWorld(units)
-        self.beam = self.graph.audited_beam()
+        self.beam = self.graph.audited_beam(min_cosine)
         self.joined = list(range(len(names)))
 
     def _root(self, place: int) -> int:
