@@ -38,9 +38,5 @@ HAND_FINDING_LABELS = {
 PALM_PREFIX = "手心:"
 BACK_PREFIX = "手背:"
 
-# Largest dictionary that is shipped to every task as a map literal; larger
-# dictionaries are joined instead.
-MAX_BROADCAST_DICTIONARY_ROWS = 100_000
-
 # Decimal type used to compare quantities held as text.
 QUANTITY_DECIMAL = (38, 10)

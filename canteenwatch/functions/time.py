@@ -7,6 +7,8 @@ rendering local text assumes the UTC session that ``session.configure`` sets.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
+# Milliseconds of the years 1 to 9999, less a day at each end for local clocks.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_510_400_000, 253_402_214_400_000
+
+
+def utc_instant(moment: datetime) -> Column:
+    """A fixed instant; a datetime without a zone is in UTC, wherever the program runs."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)).cast("timestamp")
+
+
+def usable_millis(ms: Column) -> Column:
+    """``ms`` where it is a time of the years 1 to 9999; null otherwise."""
+    return F.when(ms.between(_FIRST_MILLIS, _LAST_MILLIS), ms)
+
+
 def _hours(h: int) -> Column:
     return F.make_dt_interval(hours=F.lit(h))
 

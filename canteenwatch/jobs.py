@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canteenwatch.config import DEFAULT_SNAPSHOT_DT
 from canteenwatch.functions.numbers import whole_number
-from canteenwatch.functions.time import iso_instant
+from canteenwatch.functions.time import iso_instant, utc_instant
 from canteenwatch.operators.diff import restatement, rows_not_in
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, messages, quality, samples, \
@@ -576,7 +576,7 @@ def school_change_feed(spark: SparkSession, base_dir: str, cut: datetime = datet
     normal, abnormal = _check_topics(t)
     dims = Dimensions(t, dt, district)
     org, staff = dims.canteen_org(), dims.school_headcount()
-    before = F.col("timestamp") < F.lit(cut).cast("timestamp")
+    before = F.col("timestamp") < utc_instant(cut)
     old = checks.check_by_school(checks.check_kpi_facts(normal.where(before), abnormal.where(before)), org, staff)
     new = checks.check_by_school(checks.check_kpi_facts(normal, abnormal), org, staff)
     return rows_not_in(new, old)

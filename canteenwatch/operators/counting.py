@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 def distinct_counts(df: DataFrame, keys, item: str, total: str, conditions: dict[str, Column]) -> DataFrame:
     """Per ``keys``: ``total`` = distinct non-null ``item``, and for each named
-    condition the distinct items with at least one row meeting it."""
+    condition the distinct items with at least one row meeting it.  Keys whose
+    items are all null count zero."""
     keys = list(keys)
-    per_item = (df.where(F.col(item).isNotNull())
-                .groupBy(*keys, item)
-                .agg(*[F.max(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()]))
+    per_item = df.groupBy(*keys, item).agg(
+        *[F.max(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()])
     return per_item.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(total),
-        *[F.sum(F.col(name).cast("bigint")).alias(name) for name in conditions])
+        F.count(item).alias(total),
+        *[F.count_if(F.col(name) & F.col(item).isNotNull()).alias(name) for name in conditions])

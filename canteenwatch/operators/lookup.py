@@ -1,39 +1,25 @@
-"""Attach labels from a small dictionary table to arrays of codes.
-
-When the dictionary is proven small (a counted size under a bound), it is
-folded into a single-row map and attached with a broadcast of that one row,
-so the labelled table is never shuffled.  A larger dictionary is joined on
-the exploded codes instead and the labels are regrouped per row.
-"""
+"""Attach labels from a dictionary table to arrays of codes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canteenwatch.config import MAX_BROADCAST_DICTIONARY_ROWS
-from canteenwatch.functions.findings import labels
-
 
 def label_codes(df: DataFrame, row_key: str, codes_col: str, dictionary: DataFrame,
-                code: str, label: str, out_col: str,
-                max_map_rows: int = MAX_BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+                code: str, label: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the label of each code in ``codes_col`` (array), in order.
 
     A code missing from the dictionary stays as itself; a null array stays
-    null.  ``row_key`` must identify rows of ``df`` uniquely.
+    null.  ``row_key`` must identify rows of ``df`` uniquely; one row may have
+    a null key.
     """
     entries = dictionary.groupBy(F.col(code).alias("_c")).agg(F.max(label).alias("_l"))
-    if entries.count() <= max_map_rows:
-        one_row = entries.agg(F.map_from_entries(F.collect_list(F.struct("_c", "_l"))).alias("_map"))
-        return (df.crossJoin(F.broadcast(one_row))
-                .withColumn(out_col, labels(F.col(codes_col), F.col("_map")))
-                .drop("_map"))
-    exploded = df.select(row_key, F.posexplode(codes_col).alias("_pos", "_c"))
+    exploded = df.select(F.col(row_key).alias("_key"), F.posexplode(codes_col).alias("_pos", "_c"))
     labelled = (exploded.join(entries, "_c", "left")
-                .groupBy(row_key)
+                .groupBy("_key")
                 .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_l", "_c").alias("_t")))).alias("_items"))
-                .select(row_key, F.transform("_items", lambda x: x["_t"]).alias(out_col)))
-    joined = df.join(labelled, row_key, "left")
+                .select("_key", F.transform("_items", lambda x: x["_t"]).alias(out_col)))
+    joined = df.join(labelled, F.col(row_key).eqNullSafe(F.col("_key")), "left").drop("_key")
     empty = F.when(F.col(codes_col).isNotNull(), F.array().cast("array<string>"))
     return joined.withColumn(out_col, F.coalesce(F.col(out_col), empty))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canteenwatch.functions import findings
 from canteenwatch.functions.numbers import pct, whole_number
-from canteenwatch.functions.time import business_date, day_end, hours_between, wall_millis_to_instant
+from canteenwatch.functions.time import business_date, day_end, hours_between, usable_millis, wall_millis_to_instant
 from canteenwatch.operators.board import collect_board
 from canteenwatch.operators.counting import distinct_counts
 from canteenwatch.operators.latest import latest_by_key
@@ -31,14 +31,14 @@ def normal_check_versions(records: DataFrame) -> DataFrame:
     """Kept normal-check records: inserts of start-of-shift checks, with ``sign_ms``."""
     kept = upserts(parse_changes(records, "normal_check_cdc"), ["c"]).where(F.col("after.sign_type") == "1")
     return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       whole_number(F.col("after.sign_time")).alias("sign_ms"))
+                       usable_millis(whole_number(F.col("after.sign_time"))).alias("sign_ms"))
 
 
 def abnormal_check_versions(records: DataFrame) -> DataFrame:
     """Kept abnormal-check records: every insert (there is no shift test), with ``sign_ms``."""
     kept = upserts(parse_changes(records, "abnormal_check_cdc"), ["c"])
     return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       whole_number(F.col("after.sign_time")).alias("sign_ms"))
+                       usable_millis(whole_number(F.col("after.sign_time"))).alias("sign_ms"))
 
 
 def _latest(versions: DataFrame, payload) -> DataFrame:
@@ -188,7 +188,7 @@ def check_by_school_all(facts: DataFrame, org: DataFrame, school_staff: DataFram
     ``biz_date, id, schId, staffNum, checkNum, noPassNum, execRate, passRate``;
     a person checked at canteens of two schools counts at both.
     """
-    counts = _counts(_in_scope(staff_day(facts), org), ["biz_date", "organ_no"])
+    counts = _counts(_in_scope(staff_day(facts), org), ["biz_date", "organ_no"]).where(F.col("checked") > 0)
     out = counts.join(school_staff, "organ_no", "left").join(school_name_map(org), "organ_no", "left")
     passed = F.col("passed")
     return out.select(

@@ -168,7 +168,7 @@ def delivery_shortfall_detail(headers: DataFrame, lines: DataFrame, org: DataFra
     _, goods = goods_by_group(headers, lines, org, ["biz_date", "organ_no"], numeric_full())
     return (goods.where(F.col("passed") & ~F.col("full"))
             .select("biz_date", "organ_no", "distribution_sku_name",
-                    F.col("shortfall").cast(T.DecimalType(18, 2)).alias("shortfall")))
+                    F.col("shortfall").try_cast(T.DecimalType(18, 2)).alias("shortfall")))
 
 
 def delivery_line_metrics(headers: DataFrame, lines_with_quantity: DataFrame, org: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from canteenwatch.config import RETENTION_HOURS
 from canteenwatch.functions.numbers import pct, whole_number
 from canteenwatch.functions.time import business_date, day_end, day_start, hours_between, iso_instant, \
-    wall_millis_to_instant
+    usable_millis, wall_millis_to_instant
 from canteenwatch.operators.board import collect_board
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.sources.cdc import parse_changes, upserts
@@ -139,7 +139,7 @@ def sample_label_versions(records: DataFrame) -> DataFrame:
             .where(F.col("after.catering_id").isNotNull() & F.col("after.sample_id").isNotNull()
                    & F.col("after.food_id").isNotNull() & (F.col("after.status") == "2")))
     return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       whole_number(F.col("after.create_date")).alias("create_ms"))
+                       usable_millis(whole_number(F.col("after.create_date"))).alias("create_ms"))
 
 
 def sample_label_facts(records: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def key_id(key: Column) -> Column:
     return F.from_json(key, T.StructType([T.StructField("id", T.StringType())]))["id"]
 
 
+def _is_text_op(op: Column) -> Column:
+    """Whether ``op`` was text: numbers, flags and nested values are read as text that looks like them."""
+    return F.coalesce(~op.rlike(r"^([-0-9{\[]|(true|false)$)"), F.lit(False))
+
+
 def parse_changes(records: DataFrame, topic: str, with_before: bool = False) -> DataFrame:
     """Decode each record's value into ``op``, ``after`` (and ``before`` when asked).
 
@@ -75,7 +80,7 @@ def parse_changes(records: DataFrame, topic: str, with_before: bool = False) ->
                          *before,
                          F.col("_env.after").alias("after"),
                          F.col("value").isNull().alias("tombstone"),
-                         (F.col("value").isNotNull() & F.col("_env.op").isNull()).alias("malformed"))
+                         (F.col("value").isNotNull() & ~_is_text_op(F.col("_env.op"))).alias("malformed"))
 
 
 def upserts(changes: DataFrame, ops) -> DataFrame:

@@ -47,12 +47,9 @@ def test_board_is_one_sorted_array_per_day(spark):
         assert boards[day]["schools"] == len(want)
 
 
-def test_label_codes_map_and_join_paths_agree(spark):
-    # Made-up dictionary ids and titles.
-    dictionary = spark.createDataFrame([("k1", "fever"), ("k2", "cough"), ("k3", "fever")], "id string, title string")
-    rows = spark.createDataFrame([("r1", ["k1", "k3"]), ("r2", ["zz", "k2"]), ("r3", None), ("r4", [])],
+def test_label_codes(spark):
+    dictionary = spark.createDataFrame([("a", "A"), ("b", "B"), ("b", "Bb")], "id string, title string")
+    rows = spark.createDataFrame([("1", ["b", "a", "x"]), ("2", []), ("3", None), (None, ["a"])],
                                  "rid string, codes array<string>")
-    by_map = {r["rid"]: r["labels"] for r in label_codes(rows, "rid", "codes", dictionary, "id", "title", "labels").collect()}
-    by_join = {r["rid"]: r["labels"] for r in
-               label_codes(rows, "rid", "codes", dictionary, "id", "title", "labels", max_map_rows=0).collect()}
-    assert by_map == by_join == {"r1": ["fever", "fever"], "r2": ["zz", "cough"], "r3": None, "r4": []}
+    got = {r["rid"]: r["labels"] for r in label_codes(rows, "rid", "codes", dictionary, "id", "title", "labels").collect()}
+    assert got == {"1": ["Bb", "A", "x"], "2": [], "3": None, None: ["A"]}
