@@ -141,7 +141,9 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Language
     known = docs.filter(~is_held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(sizes, "lang").filter(draw * F.col("n") < sample_docs).select(
+    # One row per language, each of which gets a model on the driver anyway; a
+    # shuffle would bring all texts of a language to one task.
+    sample = known.join(F.broadcast(sizes), "lang").filter(draw * F.col("n") < sample_docs).select(
         "lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(10)) == 0).alias("for_limit"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
