@@ -367,8 +367,7 @@ def cdc_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     parts = [quality.rejects(name, t.topic(name)) for name in TOPICS]
     out = union_all(parts)
     path = f"{_out(spark, out_dir, 'cdc_rejects')}/rejects"
-    overwrite_days(out, path, ["topic"])
-    return spark.read.parquet(path).select(*quality.REJECT_COLUMNS)
+    return overwrite_days(out, path, ["topic"]).select(*quality.REJECT_COLUMNS)
 
 
 def reconciliation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -512,8 +511,7 @@ def summary_json_messages(spark: SparkSession, base_dir: str, dt: str = DEFAULT_
     s = _domain_results(spark, base_dir, dt, district)["summary"]
     msgs = dashboards.summary_messages(s["check"], s["sample"], s["delivery"])
     path = f"{_out(spark, out_dir, 'summary_json_messages')}/summary"
-    overwrite_days(msgs, path, ["domain", "biz_date"])
-    return spark.read.parquet(path).select("domain", "biz_date", "payload")
+    return overwrite_days(msgs, path, ["domain", "biz_date"]).select("domain", "biz_date", "payload")
 
 
 BOARD_BUILDERS = {"check": checks.check_board, "sample": samples.sample_board, "delivery": deliveries.delivery_board}
@@ -535,9 +533,7 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
     dims = Dimensions(t, dt, district)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        path = f"{out}/{name}"
-        overwrite_days(df, path)
-        return spark.read.parquet(path)
+        return overwrite_days(df, f"{out}/{name}")
 
     # Dimensions are small next to the facts and each is read by several outputs: cache them.
     org, headcount = dims.canteen_org().persist(), dims.headcount().persist()
@@ -555,15 +551,14 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
         "delivery": (deliveries.delivery_summary(headers, lines, org),
                      deliveries.delivery_by_school(headers, lines, org)),
     }
+    stored_summary, stored_schools = {}, {}
     for domain, (summary, schools) in results.items():
-        overwrite_days(summary, f"{out}/{domain}/summary")
-        overwrite_days(schools, f"{out}/{domain}/by_school")
+        stored_summary[domain] = stored(summary, f"{domain}/summary")
+        stored_schools[domain] = stored(schools, f"{domain}/by_school")
         # The board is built from the stored school rows, not recomputed from the facts.
-        overwrite_days(BOARD_BUILDERS[domain](spark.read.parquet(f"{out}/{domain}/by_school")), f"{out}/{domain}/board")
+        stored(BOARD_BUILDERS[domain](stored_schools[domain]), f"{domain}/board")
     for df in (org, headcount, school_staff, staff_org):
         df.unpersist()
-    stored_summary = {d: spark.read.parquet(f"{out}/{d}/summary") for d in results}
-    stored_schools = {d: spark.read.parquet(f"{out}/{d}/by_school") for d in results}
     return dashboards.backfill_counts(stored_summary, stored_schools)
 
 

@@ -33,9 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def overwrite_days(df: DataFrame, path: str, partition_cols=("biz_date",)) -> None:
+def overwrite_days(df: DataFrame, path: str, partition_cols=("biz_date",)) -> DataFrame:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
+    Returns the whole table as stored, which may be empty.
+
     The rebalance hint lets adaptive execution cluster rows by partition
     value, splitting a large day over several tasks and merging small ones,
     so each day gets a few files of the advisory size instead of one file
@@ -44,6 +46,7 @@ def overwrite_days(df: DataFrame, path: str, partition_cols=("biz_date",)) -> No
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.hint("rebalance", *partition_cols)
      .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_messages(df: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -61,8 +64,9 @@ def append_messages(df: DataFrame, path: str, batch_id: int | None = None) -> No
 class KeyedTable:
     """A table with one row per key, merged from change batches.
 
-    Each merge writes version ``n + 1`` from version ``n`` and the batch, so
-    reruns are safe: merging the same changes again yields the same rows.
+    Each merge writes version ``n + 1`` from version ``n`` and the batch. Deleted
+    keys stay in the files, with the order value of their delete, and are hidden
+    on reading: merging an earlier batch again does not bring them back.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: str):
@@ -71,20 +75,19 @@ class KeyedTable:
     def versions(self) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in list_children(self.spark, self.path) if n.startswith("v="))
 
+    def _read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
     def current(self) -> DataFrame | None:
         v = self.versions()
-        return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
-
-    def merge(self, changes: DataFrame, upsert_col: str = "_upsert") -> DataFrame:
-        """Apply ``changes`` (one or more rows per key, with ``upsert_col``: False deletes)."""
-        columns = [c for c in changes.columns if c != upsert_col]
-        current = self.current()
-        combined = changes
-        if current is not None:
-            combined = current.withColumn(upsert_col, F.lit(True)).select(*changes.columns).unionByName(changes)
-        payload = [upsert_col] + [c for c in columns if c != self.key]
-        latest = latest_by_key(combined, [self.key], [self.order], payload)
+        return self._read(v[-1]).where("_upsert").drop("_upsert") if v else None
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Apply ``changes`` (one or more rows per key; those with a false ``_upsert`` delete)."""
         v = self.versions()
-        target = f"{self.path}/v={(v[-1] if v else 0) + 1}"
-        latest.where(F.col(upsert_col)).select(*columns).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        combined = self._read(v[-1]).select(*changes.columns).unionByName(changes) if v else changes
+        payload = [c for c in changes.columns if c != self.key]
+        latest = latest_by_key(combined, [self.key], [self.order], payload)
+        latest.select(*changes.columns).write.mode("overwrite").parquet(
+            f"{self.path}/v={(v[-1] if v else 0) + 1}")
+        return self.current()
