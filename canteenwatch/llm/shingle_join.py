@@ -3,14 +3,15 @@
 Every shingle flips one bit of a parity sketch, so two sketches differ in at
 most as many bits as the sets differ in shingles. The sketch is cut into parts.
 Sets with a Jaccard similarity of 0.8 or more differ in so few shingles that
-some part of one, among a known number of its fullest parts, must be the same
+some part of one, among a known number of its rarest parts, must be the same
 in the other: texts are joined on these parts, the pairs are filtered by the
-distance of short sketches and verified on the shingles themselves.
+distance of short sketches and verified on the shingles themselves. Taking the
+rarest parts keeps texts apart that share no more than a common passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ FIRST_BAND, BAND_RATIO = 64, 3
 # have 2.4; parts without a shingle are then far too few to break the guarantee.
 PART_SHINGLES = 0.8
 SHORT_SKETCH_BITS = 1024
+# Shingles are counted in this many buckets, whatever the number of texts.
+COUNT_BITS = 20
 # Texts handled at a time, in bytes, to bound the memory of a task.
 BATCH_BYTES = 2_000_000
 
@@ -91,39 +94,47 @@ def _band(n: int) -> tuple[int, int]:
     return low, high
 
 
-def _part_keys(shingles: np.ndarray, bound: int, needed: int) -> np.ndarray:
-    """Names of the ``needed`` fullest sketch parts, cut as the band from ``bound`` on cuts them.
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
+
+def _part_keys(shingles: np.ndarray, commonness: np.ndarray, bound: int, needed: int) -> np.ndarray:
+    """Names of the ``needed`` rarest sketch parts, cut as the band from ``bound`` on cuts them.
+
+    A part is as rare as its rarest shingle; of equally rare parts the fullest come first.
     The exclusive or of one random number per flipped bit names the bits set in a part.
     """
     bits = _mix(shingles + np.uint64(bound))
     if not bound:
-        return np.sort(bits)[:needed]
+        return bits[np.lexsort((bits, commonness))[:needed]]
     part = shingles % np.uint64(round(bound / PART_SHINGLES))
     order = np.argsort(part, kind="stable")
     first = np.flatnonzero(np.concatenate([[True], np.diff(part[order]) != 0]))
     names = np.bitwise_xor.reduceat(bits[order], first)
     held = np.diff(np.append(first, len(part)))
-    return names[np.lexsort((names, -held))[:needed]]
+    rarest = np.minimum.reduceat(commonness[order], first)
+    return names[np.lexsort((names, -held, rarest))[:needed]]
 
 
-def join_keys(shingles: np.ndarray) -> np.ndarray:
+def join_keys(shingles: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
     """Part names such that any two similar sets have one in common.
 
     A set of n shingles differs from a similar one in at most n / 4 shingles (at
     80 percent), hence in at most as many of its parts. So of any n / 4 + 1 of its parts,
     one is the same in the other, and taken in one order for all sets, one is
     among the first of both. A set that a larger one of the next band can equal
-    is cut that way as well.
+    is cut that way as well. ``magnitudes`` tells how common the shingles of each
+    bucket are; it sets the order, so any values give complete results.
     """
     n = len(shingles)
     if not n:
         return shingles
     needed = n * (100 - SIMILARITY_PERCENT) // SIMILARITY_PERCENT + 1
     low, high = _band(n)
-    keys = _part_keys(shingles, low, needed)
+    commonness = magnitudes[_buckets(shingles)]
+    keys = _part_keys(shingles, commonness, low, needed)
     if n * 100 // SIMILARITY_PERCENT >= high:
-        keys = np.concatenate([keys, _part_keys(shingles, high, needed)])
+        keys = np.concatenate([keys, _part_keys(shingles, commonness, high, needed)])
     return keys
 
 
@@ -155,27 +166,49 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+_DESCRIPTION = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+                          ("sketch", pa.list_(pa.int64())), ("bucket_counts", pa.list_(pa.int64()))])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text, then one with the task's shingles counted by bucket."""
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
     for ids, sets in _sets_of(batches):
+        np.add.at(counts, _buckets(np.concatenate(sets)), 1)
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_name(s) for s in sets], pa.int64()),
-             _lists([_short_sketch(s).view(np.uint64) for s in sets])], ["doc_id", "n_shingles", "node", "sketch"])
-
-
-def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = set()  # copies within a task give their keys once
-    for _, sets in _sets_of(batches):
-        names, keys = [], []
-        for shingles in sets:
-            name = _set_name(shingles)
-            if len(shingles) and name not in seen:
-                seen.add(name)
-                names.append(name)
-                keys.append(join_keys(shingles))
-        if names:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)),
-                 pa.array(np.repeat(np.array(names, np.int64), [len(k) for k in keys]))], ["key", "node"])
+             _lists([_short_sketch(s).view(np.uint64) for s in sets]), pa.nulls(len(ids), pa.list_(pa.int64()))],
+            schema=_DESCRIPTION)
+    if counts.any():
+        nothing = [pa.nulls(1, field.type) for field in list(_DESCRIPTION)[:-1]]
+        yield pa.RecordBatch.from_arrays([*nothing, _lists([counts])], schema=_DESCRIPTION)
+
+
+def _bucket_magnitudes(described: DataFrame) -> np.ndarray:
+    """The binary magnitude of each bucket's count over all texts: 2 ** COUNT_BITS small numbers."""
+    totals = described.select(F.posexplode("bucket_counts").alias("bucket", "n")).filter("n > 0").groupBy(
+        "bucket").agg(F.sum("n").alias("n")).toArrow()
+    magnitudes = np.zeros(1 << COUNT_BITS, np.uint8)
+    magnitudes[totals["bucket"].to_numpy()] = np.log2(totals["n"].to_numpy()).astype(np.uint8)
+    return magnitudes
+
+
+def _key_emitter(magnitudes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies within a task give their keys once
+        for _, sets in _sets_of(batches):
+            names, keys = [], []
+            for shingles in sets:
+                name = _set_name(shingles)
+                if len(shingles) and name not in seen:
+                    seen.add(name)
+                    names.append(name)
+                    keys.append(join_keys(shingles, magnitudes))
+            if names:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)),
+                     pa.array(np.repeat(np.array(names, np.int64), [len(k) for k in keys]))], ["key", "node"])
+    return emit
 
 
 def _emit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +230,9 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_link(u: str, v: str) -> Column:
     """Sizes and short sketches allow a link of the sets described by the structs ``u`` and ``v``."""
     n_u, n_v = F.col(f"{u}.n_shingles"), F.col(f"{v}.n_shingles")
-    apart = F.aggregate(F.zip_with(f"{u}.sketch", f"{v}.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                        F.lit(0), lambda total, n: total + n)
+    # Written out word by word, since Spark compiles this but not functions over arrays
+    apart = sum((F.bit_count(F.get(f"{u}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{v}.sketch", F.lit(i))))
+                 for i in range(SHORT_SKETCH_BITS // 64)), F.lit(0))
     # 100 shared >= p all, where all + shared = n_u + n_v and all - shared is at least the sketches' distance
     return ((100 * F.least(n_u, n_v) >= SIMILARITY_PERCENT * F.greatest(n_u, n_v))
             & (apart * (100 + SIMILARITY_PERCENT) <= (100 - SIMILARITY_PERCENT) * (n_u + n_v)))
@@ -231,14 +265,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     each is compared with the two before it and with the first. Where that leaves a group of over four in more than
     one component, all its pairs from different components are compared.
     """
-    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("text"))
     described = stored(texts.mapInArrow(
-        _describe, "doc_id long, n_shingles long, node long, sketch array<long>"), "shingle_counts")
+        _describe, "doc_id long, n_shingles long, node long, sketch array<long>, bucket_counts array<long>"),
+        "shingle_counts")
+    magnitudes = _bucket_magnitudes(described)
+    described = described.filter("n_shingles is not null").drop("bucket_counts")
     nodes = stored(described.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "shingle_nodes")
 
-    keys = texts.mapInArrow(_emit_keys, "key long, node long").repartition("key").dropDuplicates(["key", "node"])
+    keys = texts.mapInArrow(_key_emitter(magnitudes), "key long, node long").repartition("key").dropDuplicates(["key", "node"])
     in_order = Window.partitionBy("key").orderBy("node")
     group = keys.select("key", "node", F.array(
         F.lag("node", 1).over(in_order), F.lag("node", 2).over(in_order), F.first("node").over(in_order)).alias("near"),
@@ -256,7 +293,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     split = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     members = stored(members.join(split.select("key"), "key").join(nodes.select(
         "node", F.struct("n_shingles", "sketch").alias("set")), "node"), "split_groups")
-    across = members.alias("a").join(members.alias("b"), (
+    # Few bytes can mean many comparisons, so the number of tasks must not follow from the bytes
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    across = members.repartition(n_tasks, "key").alias("a").join(members.alias("b"), (
         F.expr("a.key = b.key and a.root < b.root") & _may_link("a.set", "b.set")))
     more = _verified(across.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct(), nodes, texts)
     if not more.isEmpty():

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from canteenwatch.llm.components import components
-from canteenwatch.llm.shingle_join import distinct_documents, join_keys, similar_documents
+from canteenwatch.llm.shingle_join import COUNT_BITS, distinct_documents, join_keys, similar_documents
 from canteenwatch.llm.vector_links import linked_vectors
 
 
@@ -65,7 +65,8 @@ def test_sets_at_the_threshold_share_a_key(size):
     for _ in range(50):
         large = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
         small = np.sort(draw.permutation(large)[:-(-len(large) * 4 // 5)])
-        assert np.intersect1d(join_keys(large), join_keys(small)).size
+        magnitudes = draw.integers(0, 9, 1 << COUNT_BITS).astype(np.uint8)
+        assert np.intersect1d(join_keys(large, magnitudes), join_keys(small, magnitudes)).size
 
 
 def test_no_documents(spark):
