@@ -657,6 +657,15 @@ def fact_ingest_stream(spark: SparkSession, base_dir: str, work_dir: str | None
     return job.fact_counts()
 
 
+def stream_late_rows_report(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                            lateness_seconds: float = 3.0) -> DataFrame:
+    """Every check and sample record that the KPI streams drop as late, with the batch that read it."""
+    from canteenwatch.streaming.late_rows import USABLE, run_late_rows
+    work = _out(spark, work_dir, "stream_late_rows_report")
+    return run_late_rows(spark, _stream_sources(Tables(spark, base_dir), list(USABLE)), work,
+                         lateness_seconds).late_rows()
+
+
 def board_refresh_history(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
                           work_dir: str | None = None) -> DataFrame:
     """Every board version the streaming check job published: one per changed day and batch."""
