@@ -31,30 +31,85 @@ MIN_ASSIGNED, MIN_ACCESS = 6, 20
 KINDS = (*PATTERNS, "model")
 MASK = "[secret]"
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+=*|[^\sA-Za-z0-9+/_.-]")
-# Only such tokens can belong to a secret: long enough, with a digit and a letter.
-# All others are outside, whatever the field says, which cuts a text into short chains.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[+/_.A-Za-z-]*[0-9])(?=[+/_.0-9-]*[A-Za-z])[A-Za-z0-9+/_.-]{12,}=*")
+QUOTES = frozenset("\"'`")
+BREAKS = QUOTES | frozenset("()[]{}<>,;:=|")
+# A run of other characters is one token. It takes the white space before it along, which shows where lines end.
+TOKEN = re.compile(r"""\s*([^\s"'`()\[\]{}<>,;:=|]+=*|["'`()\[\]{}<>,;:=|])""")
+# The field reads the text around words that announce a secret and around runs that look like one:
+# eight characters or more with a letter and a digit, or twenty letters in a row.
+CUE = re.compile(r"(?P<phrase>passphrase|mnemonic|(?:seed|recovery)_phrase)|(?P<strong>passw(?:or)?d|pwd|passcode|secret|credential)"
+                 r"|(?P<weak>token|bearer|authorization|login|api.?key|(?<![a-z])(?:auth|keys?)(?![a-z])|(?-i:[a-z]Key))",
+                 re.IGNORECASE)
+CUE_WORD = re.compile(r"[A-Za-z_.-]+[0-9]?=?")
+SHAPE = re.compile(r"(?<!\S)(?=\S*?[0-9])(?=\S*?[A-Za-z])\S{8,}|(?<![A-Za-z])[A-Za-z]{20,}")
 CONTEXT_CHARS = 60
+SPACE = re.compile(r"\s")
 OUTSIDE, BEGIN, INSIDE = range(3)
 CODE_MARK = re.compile(r"[{};=]\s*\n|=>|\bdef |\bimport |\bexport ")
+MAIL = re.compile(r"[\w.+-]+@[\w-]+(\.[\w-]+)*\.[A-Za-z]{2,}\.?")
+NAME = re.compile(r"[A-Za-z]+([_.-]+[A-Za-z]+)*[.]?")
+PHRASE_WORDS = 24
 
 
-def _features(tokens: list[str], i: int, in_code: bool) -> list[str]:
-    """What the field sees of token ``i``: its shape, its neighbours and its file."""
-    token = tokens[i]
-    if not CANDIDATE.fullmatch(token):
-        return ["plain"]
-    kinds = Counter("U" if c in string.ascii_uppercase else "l" if c in string.ascii_lowercase else
-                    "9" if c in string.digits else "-" for c in token)
+def _shape(token: str) -> list[str]:
+    """The look of a token."""
+    kinds = ["U" if c in string.ascii_uppercase else "l" if c in string.ascii_lowercase else
+             "9" if c in string.digits else "-" if c in "+/_.-=" else "$" for c in token]
     spread = -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-    found = [f"length {min(len(token) // 8, 6)}", "kinds " + "".join(sorted(kinds)), f"spread {int(spread * 2)}",
-             f"changes {min(changes, 6)}", f"marks {min(kinds['-'], 4)}", f"in code {in_code}"]
-    for distance in (1, 2, 3, 4):
-        before = tokens[i - distance].lower() if i >= distance else "start"
-        found.append(f"before {before}")
-    found.append(f"next {tokens[i + 1].lower() if i + 1 < len(tokens) else 'end'}")
+    changes = sum((a == "9") != (b == "9") for a, b in zip(kinds, kinds[1:]))
+    cases = sum(a == "l" and b == "U" for a, b in zip(kinds, kinds[1:]))
+    return [f"length {min(len(token) // 4, 10)}", "kinds " + "".join(sorted(set(kinds))), f"spread {int(spread * 2)}",
+            f"changes {min(changes, 6)}", f"cases {min(cases, 4)}", f"marks {min(kinds.count('-'), 4)}",
+            f"mail {MAIL.fullmatch(token) is not None}"]
+
+
+def _features(tokens: list[str], in_code: bool) -> list[list[str]]:
+    """What the field sees of each token: its shape, what announces it, its neighbours and its file."""
+    bodies = [token.lstrip() for token in tokens]
+    found: list[list[str]] = []
+    # The kind of the last cue, how it leads on to a value, the open quote, and how many tokens the value has so far
+    cue, lead, quote, place = "", "", "", 0
+    for i, body in enumerate(bodies):
+        spaced = len(tokens[i]) > len(body)
+        if spaced and not quote and "\n" in tokens[i]:
+            cue = ""
+        if body in BREAKS:
+            found.append([f"break {bool(quote) and body != quote}", f"first {not place}"])
+            if quote:
+                if body == quote:
+                    cue = quote = ""
+            elif cue and not place and body in QUOTES:
+                if (spaced or lead != "near") and tokens[i + 1:i + 2] == bodies[i + 1:i + 2]:
+                    lead, quote = "quoted", body
+            elif cue and not place and body in ":=>":
+                lead = "set"
+            else:
+                cue = ""
+            continue
+        is_value = quote or cue and lead == "set" and not place and not body.endswith("=")
+        announced = None if is_value or not CUE_WORD.fullmatch(body) else CUE.search(body)
+        if announced:
+            cue, lead, place = announced.lastgroup, "set" if body.endswith("=") else "near", 0
+            found.append(["cue"])
+            continue
+        if cue and lead == "near" and not place and body in ("is", "was"):
+            lead = "is"
+            found.append(["plain"])
+            continue
+        is_word = len(body) < 20 and body.rstrip(".!?").isalpha()
+        names = ["plain"]
+        if cue or not is_word:
+            look = "word" if is_word else "name" if NAME.fullmatch(body) else "mixed" if any(map(str.isalpha, body)) else "other"
+            led = f"{lead} {min(place, 1)}" if cue else "free"
+            names = [f"{led} {look}", f"{cue} {led} {look} {in_code}", f"in code {in_code}"]
+        if not is_word:
+            names += _shape(body)
+            names += [f"before {bodies[i - k].lower() if i >= k else 'start'}" for k in (1, 2, 3, 4)]
+            names.append(f"next {bodies[i + 1].lower() if i + 1 < len(bodies) else 'end'}")
+        found.append(names)
+        place += 1
+        if not quote and (body.endswith(".") or place > PHRASE_WORDS):
+            cue = ""
     return found
 
 
@@ -62,9 +117,15 @@ class SecretField:
     """Weights of the field; ``scores`` are log potentials of the three tags."""
 
     def __init__(self) -> None:
-        self.weights: dict[str, np.ndarray] = {"plain": np.array([0.0, -1e6, -1e6])}
+        self.weights: dict[str, np.ndarray] = {}
         self.steps = np.zeros((3, 3))
         self.steps[OUTSIDE, INSIDE] = -1e6  # a secret starts with its begin
+        self._settle()
+
+    def _settle(self) -> None:
+        """Keep the weights as plain numbers too, which are faster for one text at a time."""
+        self.learned = {name: weight.tolist() for name, weight in self.weights.items()}
+        self.into = self.steps.tolist()
 
     def scores(self, features: list[list[str]]) -> np.ndarray:
         none = np.zeros(3)
@@ -72,22 +133,34 @@ class SecretField:
 
     def decode(self, tokens: list[str], in_code: bool) -> list[int]:
         """The most probable tags (Viterbi); the first of equals is the lower tag."""
-        scores = self.scores([_features(tokens, i, in_code) for i in range(len(tokens))])
-        best, back = scores[0] + self.steps[OUTSIDE], []
-        for score in scores[1:]:
-            reached = best[:, None] + self.steps
-            back.append(reached.argmax(axis=0))
-            best = reached.max(axis=0) + score
-        tags = [int(best.argmax())]
-        for came_from in reversed(back):
-            tags.append(int(came_from[tags[-1]]))
+        best, back = None, []
+        for names in _features(tokens, in_code):
+            score = [0.0, 0.0, 0.0]
+            for name in names:
+                if name in self.learned:
+                    a, b, c = self.learned[name]
+                    score = [score[0] + a, score[1] + b, score[2] + c]
+            if best is None:
+                best = [step + more for step, more in zip(self.into[OUTSIDE], score)]
+                continue
+            (x, y, z), came, reached = best, [], []
+            for tag in (OUTSIDE, BEGIN, INSIDE):
+                ways = (x + self.into[OUTSIDE][tag], y + self.into[BEGIN][tag], z + self.into[INSIDE][tag])
+                most = max(ways)
+                came.append(ways.index(most))
+                reached.append(most + score[tag])
+            back.append(came)
+            best = reached
+        tags = [best.index(max(best))]
+        for came in reversed(back):
+            tags.append(came[tags[-1]])
         return tags[::-1]
 
     def learn(self, examples: list[tuple[list[str], list[int], bool]], passes: int = 6, rate: float = 0.3,
               seed: int = 5) -> SecretField:
         """Raise the likelihood of the given tags by stochastic gradient steps."""
         order = random.Random(seed)
-        prepared = [([_features(tokens, i, code) for i in range(len(tokens))], tags) for tokens, tags, code in examples]
+        prepared = [(_features(tokens, code), tags) for tokens, tags, code in examples]
         for turn in range(passes):
             order.shuffle(prepared)
             step = rate / (1 + turn)
@@ -106,12 +179,12 @@ class SecretField:
                     gap = -expected[i]
                     gap[tags[i]] += 1
                     for name in features[i]:
-                        if name != "plain":
-                            self.weights[name] = self.weights.get(name, np.zeros(3)) + step * gap
+                        self.weights[name] = self.weights.get(name, np.zeros(3)) + step * gap
                     if i:
                         change -= np.exp(forward[i - 1][:, None] + self.steps + scores[i] + backward[i] - total)
                         change[tags[i - 1], tags[i]] += 1
                 self.steps += step * change
+        self._settle()
         return self
 
 
@@ -120,35 +193,62 @@ def training_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]
     draw = random.Random(seed)
     pick = lambda letters, low, high: "".join(draw.choices(letters, k=draw.randint(low, high)))
     words = "the report of last week was sent with a note for all who asked about this page and its author".split()
-    mixed = string.ascii_letters + string.digits
-    secret_places = ("Authorization: Bearer {}", "private key: {}", "aws_secret_access_key = {}", "credential {}",
-                     "auth_key = '{}'", "client_key: \"{}\"", "export KEY={}", "pwd: {}", "login with passphrase {}",
-                     "x-auth: {}", "access key {}", "session_key => {}")
-    plain_places = ("see {}", "order no. {}", "file {}", "mail {}@example.com", "version {}", "http://{}/page",
-                    "photo {}", "at {}", "room {}", "id {}", "commit of {}", "model {} is sold", "= {}", ": {}")
+    lower, mixed = string.ascii_lowercase, string.ascii_letters + string.digits
+    word = lambda: pick(lower, 3, 9)
+    marked = lambda: f"{pick(mixed, 1, 8)}{draw.choice('$@!#%&*^?~')}{pick(mixed, 3, 12)}{draw.choice('$@!#%&*^?~')}{pick(mixed, 0, 9)}7k"
+    # Long random keys show by their shape, given some hint; the short and wordy ones only right after a clear one
+    keys = (lambda: pick(mixed, 20, 44), lambda: pick(mixed + "+/", 30, 60), lambda: "sk_" + pick(mixed, 20, 30), marked,
+            lambda: f"{pick('0123456789abcdef', 32, 32)}.{pick(mixed, 12, 16)}", lambda: pick(string.ascii_letters, 24, 40))
+    key_places = ("Authorization: Bearer {}", "private key: {}", "aws_secret_access_key = {}", "credential {}",
+                  "auth_key = '{}'", "client_key: \"{}\"", "export KEY={}", "pwd: {}", "login with passphrase {}",
+                  "x-auth: {}", "access key {}", "session_key => {}", "password is {}", "\"token\": \"{}\"",
+                  "use {} to get in", "{}")
+    short = (lambda: word() + pick(string.digits, 1, 4), lambda: word().title() + draw.choice("$@!#%&*") + pick(mixed, 2, 8),
+             lambda: draw.choice("PSTM") + draw.choice("@$!") + word() + pick(string.digits, 1, 4),
+             lambda: word() + pick(string.digits, 1, 4) + draw.choice("!?$#"), lambda: pick(lower, 5, 16),
+             lambda: "-".join(word() for _ in range(draw.randint(3, 5))))
+    short_places = ("pwd: {}", "password: {}", "password = \"{}\"", "passwd={}", "secret: '{}'", "passcode: {}",
+                    "\"password\": \"{}\"", "db_pwd={}", "credentials: {}", "<password>{}</password>")
+    phrase = lambda: " ".join(word() for _ in range(draw.randint(3, 12)))
+    phrase_places = ("passphrase: {}\n", "mnemonic = {}\n", "password: \"{}\"", "passphrase '{}'", "secret = '{}'", "passphrase: {}.")
+    harmless = (
+        lambda: f"{draw.choice(words)}-{draw.randint(1, 99)}.{draw.choice(words)}.example.com",
+        lambda: f"img_{draw.randint(2000, 2030)}{draw.randint(1000, 9999)}.jpeg",
+        lambda: f"{draw.randint(1, 9)}.{draw.randint(0, 20)}.0-beta.2", lambda: f"2024-05-{draw.randint(10, 31)}T10:22:31Z",
+        lambda: f"{draw.choice(words)}{draw.choice(words)}{draw.randint(10, 99)}abc",
+        lambda: f"docs/{draw.choice(words)}/chapter{draw.randint(1, 40)}", lambda: pick(lower, 12, 20) + str(draw.randint(1, 99)),
+        lambda: f"{pick(string.digits, 6, 9)}-{pick(string.digits, 4, 6)}x", lambda: f"{word()}.{draw.randint(1, 99)}@{word()}.com",
+        lambda: f"{word()}{draw.choice('$#%&*@!') * 3}{draw.randint(1, 99)}", lambda: f"{word()}_{word()}_{word()}({word()}{draw.randint(1, 9)})",
+        lambda: "".join(word().title() for _ in range(4)),
+        lambda: f"_Z{draw.randint(2, 9)}{word()}{draw.randint(2, 20)}{word()}Ev@@{word().upper()}_{draw.randint(1, 9)}.{draw.randint(1, 30)}",
+        lambda: f"{word()}/{word()}_{word()}.{draw.choice(('py', 'html', 'h'))}", lambda: "-" * draw.randint(3, 40),
+        lambda: f"https://{word()}.{word()}.org/{word()}/{word().title()}-{word().title()}{draw.randint(1, 99999)}.html",
+        lambda: f"http://{word()}.org/{word().upper()}{draw.randint(1, 99999)}", lambda: f"{word().upper()}{draw.randint(1, 9)}_{word()}{word().title()}",
+        lambda: pick(string.digits, 7, 16) + draw.choice("$#%&*@!") * draw.randint(0, 3),
+        lambda: f"{word()}?{word()}={draw.randint(1, 999)}&{word()}={word()}")
+    plain_places = ("see {}", "order no. {}", "file {}", "mail {}@example.com", "version {}", "http://{}/page", "photo {}",
+                    "at {}", "room {}", "id {}", "commit of {}", "model {} is sold", "= {}", ": {}", "{}", "https://{}",
+                    "<a href=\"{}\">", "class=\"{}\"", "name: '{}'", "<{}>")
+    talk = (lambda: word(), lambda: f"{word()} {word()}", lambda: f"{draw.randint(1, 99)} {word()}")
+    talk_places = ("the password is {}", "a secret of {}", "key to {}", "forgot your password? {}", "login page {}", "token {}",
+                   "keep it secret, {}", "no credentials {}", "passwords must have {}", "sort key: {}", "passphrase {}", "keys = {}",
+                   "the secret {}", "tokens: {}", "auth {}", "passphrase is {}", "password {}", "keys '{}'")
+    names = (lambda: word(), lambda: f"{word()}_{word()}", lambda: f"{word()}.{word()}", lambda: f"{word()}({word()})", lambda: f"0x{draw.randint(1, 99)}")
+    name_places = ("secret = {}", "key = {}", "pwd = {}", "token={}", "key '{}'", "auth: {}", "passphrase={})", "token == {}", "keys = ['{}']")
+    quoted = tuple(place for place in short_places if '"{}"' in place or "'{}'" in place)
     examples = []
     for _ in range(n):
         is_secret, in_code = draw.random() < 0.5, draw.random() < 0.5
-        if is_secret:
-            value = draw.choice((pick(mixed, 20, 44), pick(mixed + "+/", 30, 60), "sk_" + pick(mixed, 20, 30)))
-            line = draw.choice(secret_places)
-        else:
-            value = draw.choice((
-                f"{draw.choice(words)}-{draw.randint(1, 99)}.{draw.choice(words)}.example.com",
-                f"img_{draw.randint(2000, 2030)}{draw.randint(1000, 9999)}.jpeg", f"{draw.randint(1, 9)}.{draw.randint(0, 20)}.0-beta.2",
-                f"2024-05-{draw.randint(10, 31)}T10:22:31Z", f"{draw.choice(words)}{draw.choice(words)}{draw.randint(10, 99)}abc",
-                f"docs/{draw.choice(words)}/chapter{draw.randint(1, 40)}", pick(string.ascii_lowercase, 12, 20) + str(draw.randint(1, 99)),
-                f"{pick(string.digits, 6, 9)}-{pick(string.digits, 4, 6)}x"))
-            line = draw.choice(plain_places)
+        values, places = draw.choice(
+            ((keys, key_places), (short, quoted if in_code else short_places), ((phrase,), phrase_places)) if is_secret else
+            ((harmless, plain_places), (harmless, plain_places), (names, name_places) if in_code else (talk, talk_places)))
+        value, line = draw.choice(values)(), draw.choice(places)
         around = [" ".join(draw.choices(words, k=draw.randint(0, 4))) for _ in range(2)]
-        text = f"{around[0]} {line.format(value)} {around[1]}"
-        start = text.index(value)
-        found = list(TOKEN.finditer(text))
-        inside = [start <= m.start() < start + len(value) for m in found]
-        tags = [(BEGIN if not (i and inside[i - 1]) else INSIDE) if is_secret and inside[i] else OUTSIDE
-                for i in range(len(found))]
-        if all(tag == OUTSIDE or CANDIDATE.fullmatch(m[0]) for tag, m in zip(tags, found)):
-            examples.append(([m[0] for m in found], tags, in_code))
+        start = len(around[0]) + 1 + line.index("{}")
+        found = list(TOKEN.finditer(f"{around[0]} {line.format(value)} {around[1]}"))
+        inside = [is_secret and start <= m.start(1) < start + len(value) for m in found]
+        tags = [OUTSIDE if not here else INSIDE if i and inside[i - 1] else BEGIN for i, here in enumerate(inside)]
+        examples.append(([m[0] for m in found], tags, in_code))
     return examples
 
 
@@ -168,12 +268,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 def field_spans(text: str, field: SecretField) -> list[tuple[int, int, str]]:
     """(start, end, ``model``) of what the field tags as secrets in the whole text."""
     stretches: list[list[int]] = []
-    for m in CANDIDATE.finditer(text):
-        low, high = max(0, m.start() - CONTEXT_CHARS), m.end() + CONTEXT_CHARS
-        if stretches and low <= stretches[-1][1]:
-            stretches[-1][1] = high
-        else:
-            stretches.append([low, high])
+    for m in sorted([*CUE.finditer(text), *SHAPE.finditer(text)], key=lambda m: m.start()):
+        if not stretches or m.start() - CONTEXT_CHARS > stretches[-1][1]:
+            stretches.append([max(0, m.start() - CONTEXT_CHARS), 0])
+        if m.end() + CONTEXT_CHARS > stretches[-1][1]:
+            space = SPACE.search(text, m.end() + CONTEXT_CHARS)  # no token is cut
+            stretches[-1][1] = space.start() if space else len(text)
     in_code = bool(stretches) and CODE_MARK.search(text) is not None
     found = []
     for low, high in stretches:
@@ -181,7 +281,7 @@ def field_spans(text: str, field: SecretField) -> list[tuple[int, int, str]]:
         span = None
         for m, tag in zip(tokens, field.decode([m[0] for m in tokens], in_code)):
             if tag == BEGIN:
-                span = [m.start(), m.end(), "model"]
+                span = [m.start(1), m.end(), "model"]
                 found.append(span)
             elif tag == INSIDE and span:
                 span[1] = m.end()
