@@ -288,10 +288,19 @@ def field_spans(text: str, field: SecretField) -> list[tuple[int, int, str]]:
     return [tuple(span) for span in found]
 
 
+def _covered(span: tuple[int, int, str], base: list[tuple[int, int, str]]) -> bool:
+    """Whether the sorted spans of ``base`` together hold all of ``span``."""
+    reached = span[0]
+    for start, end, _ in base:
+        if start <= reached < end:
+            reached = end
+    return reached >= span[1]
+
+
 def secret_spans(text: str, field: SecretField) -> list[tuple[int, int, str]]:
-    """All spans: those of the patterns, and those of the field that touch none of them."""
+    """All spans: those of the patterns, and those of the field that reach beyond them."""
     base = pattern_spans(text)
-    more = [span for span in field_spans(text, field) if all(span[1] <= a or span[0] >= b for a, b, _ in base)]
+    more = [span for span in field_spans(text, field) if not _covered(span, base)]
     return sorted(base + more, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
