@@ -28,10 +28,14 @@ MIN_SHARDS = 6
 NEIGHBOURS = 12
 BUILD_BEAM = 40
 FIRST_BEAM = 24
-# Searches a shard audits, and the share of their links to find.
+# Searches of each kind that a shard audits, how many vectors it looks through for linked ones,
+# and the share of a search's links to find on average.
 AUDITED = 200
+LOOKED_THROUGH = 2000
 AUDIT_RECALL = 0.98
 BLOCK = 1024
+SCAN_BLOCK = 64
+SLACK = 1e-4  # the graph reckons in single precision
 
 
 class SmallWorld:
@@ -155,27 +159,69 @@ class SmallWorld:
         ids, scores = self._search_layer(queries, entry, 0, min(beam, len(self.vectors)), len(self.vectors))
         return np.where(np.isfinite(scores), self.order[ids], -1), scores
 
-    def audited_beam(self, min_cosine: float) -> int:
-        """The narrowest doubling of the first beam that finds enough of what a full scan finds.
+    def linked(self, queries: np.ndarray, beam: int, floor: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's number with the places of the vectors found at a cosine of ``floor`` or more.
 
-        The audit asks for vectors just similar enough to be linked with one of
-        the shard's own: the hardest searches that must succeed.
+        A beam filled with links may hide further ones. It is widened, and where
+        a full scan is less work than a wider beam, all vectors are compared.
+        """
+        n, queries = len(self.vectors), queries.astype(np.float32)
+        todo = np.arange(len(queries))
+        while len(todo):
+            found, cosines = self.search(queries[todo], beam)
+            near = (cosines >= floor) & (found >= 0)
+            full = near[:, -1] & (beam < n)
+            for row in np.flatnonzero(~full & near.any(axis=1)):
+                yield int(todo[row]), found[row, near[row]]
+            todo, beam = todo[full], beam * 4
+            if beam * beam > n:
+                break
+        for start in range(0, len(todo), SCAN_BLOCK):
+            rows = todo[start:start + SCAN_BLOCK]
+            for row, near in zip(rows, queries[rows] @ self.vectors.T >= floor):
+                yield int(row), self.order[near]
+
+    def recall(self, queries: np.ndarray, truth: np.ndarray, beam: int, floor: float) -> float:
+        """The share of its true links that a search finds, averaged over the searches that have any."""
+        wanted, found = truth.sum(axis=1), np.zeros(len(queries))
+        for row, places in self.linked(queries, beam, floor):
+            found[row] = truth[row, places].sum()
+        return float((found[wanted > 0] / wanted[wanted > 0]).mean()) if wanted.any() else 1.0
+
+    def audits(self, min_cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Searches with what a full scan finds for them, in given places.
+
+        The first ask for vectors just similar enough to be linked with one of the
+        shard's own, the hardest that must succeed; the second for own vectors
+        that are linked with others.
         """
-        n = len(self.vectors)
+        n, place = len(self.vectors), np.argsort(self.order)
         draw = np.random.default_rng(9)
-        sample = self.vectors[draw.choice(n, min(n, AUDITED), replace=False)]
+        drawn = draw.permutation(n)[:LOOKED_THROUGH]
+        sample = self.vectors[drawn[:AUDITED]]
         aside = draw.normal(size=sample.shape).astype(np.float32)
         aside -= np.einsum("ij,ij->i", aside, sample)[:, None] * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         cosine = min_cosine + 0.1 * (1 - min_cosine)
-        queries = cosine * sample + math.sqrt(1 - cosine ** 2) * aside
-        truth = queries @ self.vectors.T >= min_cosine
-        beam = FIRST_BEAM
-        while beam < n:
-            cosines = self.search(queries, beam)[1]
-            wanted = np.minimum(truth.sum(axis=1), beam)  # a beam full of links is widened by the search
-            if (cosines >= min_cosine).sum() >= AUDIT_RECALL * wanted.sum():
+        edge = (cosine * sample + math.sqrt(1 - cosine ** 2) * aside).astype(np.float32)
+        own, links, missing = [], [], AUDITED
+        for start in range(0, len(drawn), SCAN_BLOCK):
+            rows = drawn[start:start + SCAN_BLOCK]
+            near = self.vectors[rows] @ self.vectors.T >= min_cosine
+            near[np.arange(len(rows)), rows] = False
+            has_links = np.flatnonzero(near.any(axis=1))[:missing]
+            own.append(self.vectors[rows[has_links]])
+            links.append(near[has_links][:, place])
+            missing -= len(has_links)
+            if not missing:
                 break
+        return [(edge, (edge @ self.vectors.T >= min_cosine)[:, place]), (np.vstack(own), np.vstack(links))]
+
+    def audited_beam(self, min_cosine: float) -> int:
+        """The narrowest doubling of the first beam with which searches of both kinds find enough of their links."""
+        audits, beam = self.audits(min_cosine), FIRST_BEAM
+        while beam < len(self.vectors) and any(
+                self.recall(queries, truth, beam, min_cosine - SLACK) < AUDIT_RECALL for queries, truth in audits):
             beam *= 2
         return beam
 
@@ -202,20 +248,9 @@ class ShardIndex:
         return place
 
     def linked(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each query's number with the places of all vectors linked with it.
-
-        A beam filled with links may hide further ones and is widened.
-        """
-        todo, width = np.arange(len(queries)), self.beam
-        slack = 1e-4  # the graph reckons in single precision
-        while len(todo):
-            found, cosines = self.graph.search(queries[todo], width)
-            near = (cosines >= self.min_cosine - slack) & (found >= 0)
-            full = near[:, -1] & (width < len(self.units))
-            for row in np.flatnonzero(~full & near.any(axis=1)):
-                places = found[row, near[row]]
-                yield int(todo[row]), places[self.units[places] @ queries[todo[row]] >= self.min_cosine]
-            todo, width = todo[full], width * 4
+        """Each query's number with the places of all vectors linked with it."""
+        for row, places in self.graph.linked(queries, self.beam, self.min_cosine - SLACK):
+            yield row, places[self.units[places] @ queries[row] >= self.min_cosine]
 
     def answer(self, names: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
         """Rows (u, v, n_links): the links counted for each query, and links enough to connect all.

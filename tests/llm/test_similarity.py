@@ -6,7 +6,7 @@ import pytest
 
 from canteenwatch.llm.components import components
 from canteenwatch.llm.shingle_join import COUNT_BITS, distinct_documents, join_keys, similar_documents
-from canteenwatch.llm.vector_links import linked_vectors
+from canteenwatch.llm.vector_links import FIRST_BEAM, ShardIndex, SmallWorld, linked_vectors
 
 
 def smallest_reachable(ids, pairs):
@@ -87,3 +87,36 @@ def test_linked_vectors_equal_full_scan(spark):
     expected += [(1000 + i, 0, 1000 + i, True) for i in range(len(odd))]
     table = spark.createDataFrame(rows + [(1000 + i, v) for i, v in enumerate(odd)], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, linked_vectors(table).collect())) == expected
+
+
+def hot_group_and_pairs():
+    """A third of the vectors in one tight group, the others in pairs."""
+    draw = np.random.default_rng(1)
+    pairs = draw.normal(size=(1000, 64))
+    vectors = np.vstack([draw.normal(size=64) + 0.03 * draw.normal(size=(1000, 64)), pairs,
+                         pairs + 0.25 * draw.normal(size=pairs.shape)])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_shard_with_a_hot_group_finds_the_links_of_a_full_scan():
+    units = hot_group_and_pairs()
+    index = ShardIndex(np.arange(len(units)), np.ones(len(units), int), units, 0.95)
+    truth = units @ units.T >= 0.95
+    found = np.zeros(len(units))
+    for query, places in index.linked(units):
+        found[query] = truth[query, places].sum() / truth[query].sum()
+    assert (found[:1000] == 1).all() and found[1000:].mean() >= 0.98
+
+
+def test_a_hot_group_does_not_hide_missed_links(monkeypatch):
+    units = hot_group_and_pairs()
+    graph, search = SmallWorld(units), SmallWorld.search
+
+    def forgetful(self, queries, beam):
+        """Narrow searches find nothing for every tenth vector outside the hot group."""
+        found, cosines = search(self, queries, beam)
+        lost = (np.arange(len(queries)) % 10 == 0) & (found[:, 0] >= 1000) & (beam == FIRST_BEAM)
+        return np.where(lost[:, None], -1, found), np.where(lost[:, None], -np.inf, cosines)
+
+    monkeypatch.setattr(SmallWorld, "search", forgetful)
+    assert graph.audited_beam(0.95) > FIRST_BEAM
