@@ -43,6 +43,8 @@ class Domain:
     versions: dict[str, Callable[[DataFrame], DataFrame]]
     # function(store, days, dims) -> (summary, school rows, board)
     compute: Callable
+    # whether a later version can move a fact to another business day
+    facts_move: bool = False
 
 
 # ------------------------------------------------------------------ checks
@@ -62,7 +64,12 @@ def _check_facts(store: FactStore, days) -> DataFrame | None:
         v = store.versions(topic, days)
         if v is None:
             continue
+        moved = store.moved(topic)
+        if moved is not None:  # a check counts only on the day of its latest version
+            v = v.unionByName(moved)
         latest = latest_by_key(v, ["id"], checks.RECORD_ORDER, ["catering_id", "safeter_id", "event_ts", "biz_date"])
+        if days is not None:
+            latest = latest.where(F.col("biz_date").isin(days))
         parts.append(latest.withColumn("flag", F.lit(flag)))
     if not parts:
         return None
@@ -84,7 +91,7 @@ def _check_compute(store, days, dims):
 CHECKS = Domain("check", ["normal_check_cdc", "abnormal_check_cdc"], "id",
                 {"normal_check_cdc": _check_versions(checks.normal_check_versions),
                  "abnormal_check_cdc": _check_versions(checks.abnormal_check_versions)},
-                _check_compute)
+                _check_compute, facts_move=True)
 
 
 # ----------------------------------------------------------------- samples
@@ -195,6 +202,8 @@ class KpiPublisher:
         days = self.store.append(topic, batch_id, versions, self.lateness_hours)
         if not days:
             return
+        if self.domain.facts_move:
+            days = sorted({*days, *self.store.note_moves(topic, batch_id, days)})
         read_at = time.time_ns()
         result = self.domain.compute(self.store, days, self.dims)
         if result is None:

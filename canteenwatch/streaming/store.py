@@ -83,6 +83,31 @@ class FactStore:
             kept.unpersist()
         return days
 
+    def note_moves(self, topic: str, batch_id: int, days: list[date]) -> list[date]:
+        """Note the versions of this batch's ids that lie on several days; return those days.
+
+        Only the ids and days of the stored facts are read to find such ids, which are few.
+        """
+        path = self._topic_dir(topic)
+        stored = read_days(self.spark, path, None)
+        ids = read_days(self.spark, path, days).where(F.col("batch") == batch_id).select("id").distinct()
+        spread = (stored.select("id", "biz_date").join(ids, "id", "left_semi").groupBy("id")
+                  .agg(F.min("biz_date").alias("first"), F.max("biz_date").alias("last"))
+                  .where("first < last").select("id").persist())
+        try:
+            if spread.isEmpty():
+                return []
+            moved = stored.drop("batch").join(spread, "id", "left_semi")
+            write_day_batches(moved, f"{self.root}/moved/{topic}", batch_id)
+            return [r["biz_date"] for r in moved.select("biz_date").distinct().collect()]
+        finally:
+            spread.unpersist()
+
+    def moved(self, topic: str) -> DataFrame | None:
+        """All versions of the ids noted as lying on several days; a version may be there more than once."""
+        df = read_days(self.spark, f"{self.root}/moved/{topic}", None)
+        return None if df is None else df.drop("batch")
+
     def versions(self, topic: str, days: list[date] | None = None) -> DataFrame | None:
         """Stored versions of ``topic``, optionally only of ``days``."""
         df = read_days(self.spark, self._topic_dir(topic), days)

@@ -2,6 +2,8 @@
 with every record delivered twice and a restart from the checkpoint halfway."""
 
 import dataclasses
+import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from canteenwatch import jobs
 from canteenwatch.sources.tables import Tables
 from canteenwatch.streaming import ingest, kpi_stream
+from canteenwatch.streaming.store import FactStore
 
 CHUNKS = 4
 
@@ -119,3 +122,24 @@ def test_ingest_counts_match_clean_queries_on_odd_tables(spark, data_root, scrat
         for r in quality.fact_rows(topic, t.topic(topic), t.enquiry_items()).groupBy("biz_date").count().collect():
             want[(topic, r["biz_date"])] = r["count"]
     assert counts == want
+
+
+def test_check_that_moves_to_another_day_counts_once(spark, scratch):
+    # Made-up records: check "a" is inserted again on the next day, in a later batch, and "b" stays
+    def record(offset, check_id, day):
+        signed = int(dt.datetime(2025, 4, day, 9, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        after = {"id": check_id, "catering_id": "C1", "safeter_id": f"P{check_id}", "sign_type": "1", "sign_time": str(signed)}
+        return "k", json.dumps({"before": None, "after": after, "op": "c"}), 0, offset, dt.datetime(2025, 4, day, 12)
+
+    store = FactStore(spark, f"{scratch}/work")
+    versions = kpi_stream.CHECKS.versions["normal_check_cdc"]
+    batches = [[record(0, "a", 10), record(1, "b", 10)], [record(2, "a", 11)], [record(3, "c", 10)]]
+    touched = []
+    for number, rows in enumerate(batches):
+        facts = versions(spark.createDataFrame(rows, kpi_stream.RECORD_SCHEMA))
+        days = store.append("normal_check_cdc", number, facts, 48.0)
+        touched.append(sorted({*days, *store.note_moves("normal_check_cdc", number, days)}))
+    first, second = dt.date(2025, 4, 10), dt.date(2025, 4, 11)
+    assert touched == [[first], [first, second], [first]]
+    counted = [sorted(r.id for r in kpi_stream._check_facts(store, [day]).collect()) for day in (first, second)]
+    assert counted == [["b", "c"], ["a"]]
