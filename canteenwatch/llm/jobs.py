@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canteenwatch.llm import (
+    alignment,
     language,
     mixing,
+    passages,
     pieces,
     quality,
     secret_scan,
@@ -77,3 +82,18 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, group and verdict of every embedding."""
     return vector_links.linked_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a piece model line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligner = alignment.TokenAligner(alignment.ByteTokenizer(os.path.join(folder, "byte_bpe_50k.json")),
+                                     alignment.PieceModel(os.path.join(folder, pieces.VOCABULARY_FILE)))
+    aligned = stored(aligner.align(table(spark, tables_dir, "documents")), "aligned_tokens")
+    return aligner.rate_links(aligned, aligner.link_counts(aligned))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand elsewhere too."""
+    texts = passages.without_repeated_passages(table(spark, tables_dir, "documents"))
+    return texts.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
