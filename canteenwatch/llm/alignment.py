@@ -161,7 +161,9 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, size: int) -> tuple[np.n
 
 
 # Characters tokenized at a time, to bound the memory of a task.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
+# Bytes of packed tokens of either side that are written out at a time.
+BATCH_TOKENS = 1_000_000
 
 
 class _Side:
@@ -256,12 +258,12 @@ class TokenAligner:
         kinds = self.kinds
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in parts(batches, "size", BATCH_TOKENS):
                 links, n = np.unique(_Groups(batch, kinds).links, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(links >> 32), pa.array(links & 0xFFFFFFFF),
                                                   pa.array(n, pa.int64())], ["token_b", "token_a", "n"])
 
-        counted = aligned.mapInArrow(count, "token_b long, token_a long, n long")
+        counted = _sized(aligned).mapInArrow(count, "token_b long, token_a long, n long")
         return counted.groupBy("token_b", "token_a").agg(F.sum("n").alias("n"))
 
     def rate_links(self, aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -282,7 +284,7 @@ class TokenAligner:
             links, n, is_best = shared.value
             names = [pa.array([f"{i}{c}" for i in range(size) for c in after], pa.large_string())
                      for size, after in zip(n_tokens, ((",", "|"), (",", ";", "")))]
-            for batch in batches:
+            for batch in parts(batches, "size", BATCH_TOKENS):
                 groups = _Groups(batch, kinds)
                 at = np.searchsorted(links, groups.links)
                 sums = [_bounds(values[at])[groups.bounds] for values in (is_best, n)]
@@ -292,10 +294,14 @@ class TokenAligner:
                     [batch.column("doc_id"), *(pa.array(np.diff(x)) for x in numbers), pa.array(digests, pa.string())],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-        return aligned.mapInArrow(rate, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+        return _sized(aligned).mapInArrow(rate, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
                                         "n_best long, count_sum long, groups_sha256 string")
 
 
+def _sized(aligned: DataFrame) -> DataFrame:
+    return aligned.withColumn("size", F.octet_length("tokens_a"))
+
+
 class _Groups:
     """The groups of a batch of aligned documents: last tokens, links and bounds."""
 
