@@ -100,7 +100,7 @@ class PieceModel:
     No piece reaches from a word into the space after it, so every word is encoded
     once, with the spaces before it, and remembered.
     """
-    REMEMBERED = 400_000  # words
+    REMEMBERED = 200_000  # words
 
     def __init__(self, path: str):
         import sentencepiece
