@@ -20,7 +20,7 @@ from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, messages, quality, samples, \
     state
 from canteenwatch.session import run_dir
-from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days
+from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days, write_slices
 from canteenwatch.sources.cdc import TOPIC_FIELDS
 from canteenwatch.sources.tables import TOPICS, Tables
 
@@ -677,20 +677,51 @@ def board_refresh_history(spark: SparkSession, base_dir: str, dt: str = DEFAULT_
     return publisher.board_versions()
 
 
+def dashboard_message_stream(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
+                             lateness_hours: float = 48.0, work_dir: str | None = None,
+                             trigger_interval: str | None = None,
+                             sources: dict[str, str | DataFrame] | None = None) -> DataFrame:
+    """Publish all three domains' figures as JSON messages; returns the last message of each that still stands.
+
+    ``sources`` may name other folders or streaming DataFrames for the topics.
+    """
+    from canteenwatch.streaming import kpi_stream
+    t = Tables(spark, base_dir)
+    work = _out(spark, work_dir, "dashboard_message_stream")
+    standing = []
+    for domain in (kpi_stream.CHECKS, kpi_stream.SAMPLES, kpi_stream.DELIVERIES):
+        publisher = kpi_stream.run_kpi_stream(
+            spark, domain, _stream_sources(t, domain.topics) | (sources or {}), Dimensions(t, dt),
+            f"{work}/{domain.name}", lateness_hours, trigger_interval, messages=True)
+        standing.append(publisher.standing_messages())
+    return union_all(standing)
+
+
 def early_partial_results(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
-                          work_dir: str | None = None, interval: str = "3 seconds") -> DataFrame:
-    """Run the check KPI streams on a processing-time trigger (partial results of the open day
-    every ``interval``) until the available records are processed; returns the published summaries."""
+                          work_dir: str | None = None, interval: str = "3 seconds", slices: int = 2) -> DataFrame:
+    """Replay all fact topics in arrival order and publish what is known of each day every ``interval``.
+
+    The topics are dealt into ``slices`` parts by record time, so days that are open at
+    a cut have partial summaries first. Returns every published summary: ``domain,
+    biz_date, topic, batch, payload``.
+    """
     from canteenwatch.streaming import kpi_stream
     t = Tables(spark, base_dir)
     work = _out(spark, work_dir, "early_partial_results")
-    publisher = kpi_stream.KpiPublisher(spark, kpi_stream.CHECKS, Dimensions(t, dt), work, 48.0)
-    running = kpi_stream.run_streams(spark, kpi_stream.CHECKS.topics, _stream_sources(t, kpi_stream.CHECKS.topics),
-                                     publisher.process, f"{work}/checkpoints", trigger_interval=interval)
-    try:
-        for query in running:
-            query.processAllAvailable()
-    finally:
-        for query in running:
-            query.stop()
-    return publisher.summary_versions()
+    published = []
+    for domain in (kpi_stream.CHECKS, kpi_stream.SAMPLES, kpi_stream.DELIVERIES):
+        sources = {topic: f"{work}/replayed/{topic}" for topic in domain.topics}
+        for topic, folder in sources.items():
+            write_slices(t.topic(topic), folder, slices)
+        publisher = kpi_stream.run_kpi_stream(spark, domain, sources, Dimensions(t, dt), f"{work}/{domain.name}", 48.0,
+                                              interval, max_files_per_trigger=1)
+        try:
+            for query in publisher.queries:
+                query.processAllAvailable()
+        finally:
+            for query in publisher.queries:
+                query.stop()
+        payload = dashboards.json_payload({name: F.col(name) for name in dashboards.SUMMARY_FIELDS[domain.name]})
+        published.append(publisher.summary_versions().select(
+            F.lit(domain.name).alias("domain"), "biz_date", "topic", "batch", payload.alias("payload")))
+    return union_all(published)

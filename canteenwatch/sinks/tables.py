@@ -61,6 +61,19 @@ def append_messages(df: DataFrame, path: str, batch_id: int | None = None) -> No
         df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def write_slices(records: DataFrame, path: str, slices: int) -> None:
+    """Write a topic's records in ``slices`` steps of arrival time, each in files newer than those before.
+
+    A file stream that takes a few files at a time then reads them as they once arrived.
+    """
+    cuts = records.agg(F.percentile_approx("timestamp", [i / slices for i in range(1, slices)])).first()[0] or []
+    later = F.lit(0)
+    for cut in cuts:
+        later = later + (F.col("timestamp") > F.lit(cut)).cast("int")
+    for i in range(slices):
+        records.where(later == i).write.mode("append").parquet(path)
+
+
 class KeyedTable:
     """A table with one row per key, merged from change batches.
 

@@ -5,10 +5,13 @@ its cleaned fact versions (``FactStore``), then recomputes every business
 day the batch touched with the same functions as the batch jobs, reading
 only those days' partitions and the current dimensions.  It publishes:
 
-* the summary row of each changed day,
+* the summary row of each changed day, withdrawn when the day no longer has one,
 * only the school rows that differ from the last published version (and a
   retraction for a row that became withheld),
-* the complete board of each changed day.
+* the complete board of each changed day, empty when its last school went.
+
+With ``messages`` each of these also goes out as a JSON message, to one topic
+per domain and kind; a withdrawal is a message without a value.
 
 Everything a batch publishes goes to folders named after the topic and
 batch id, so a retried batch replaces its own output.  Published rows carry
@@ -18,6 +21,7 @@ topic queries publish the same day, the latest read wins.
 
 from __future__ import annotations
 
+import threading
 import time
 from dataclasses import dataclass
 from typing import Callable
@@ -25,9 +29,11 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canteenwatch.functions.text import json_payload
 from canteenwatch.functions.time import business_date, wall_millis_to_instant
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, deliveries, samples
+from canteenwatch.plans.dashboards import SUMMARY_FIELDS
 from canteenwatch.sinks.tables import list_children
 from canteenwatch.sources.cdc import RECORD_COLUMNS
 from canteenwatch.streaming.store import FactStore, read_days, write_day_batches
@@ -138,6 +144,9 @@ DELIVERIES = Domain("delivery", ["delivery_cdc", "delivery_line_cdc"], "schId",
                     {"delivery_cdc": deliveries.delivery_etl, "delivery_line_cdc": deliveries.delivery_line_clean},
                     _delivery_compute)
 
+BOARD_FIELDS = {"check": checks.BOARD_FIELDS, "sample": samples.BOARD_FIELDS, "delivery": deliveries.BOARD_FIELDS}
+MESSAGE_KINDS = ("summary", "school", "board")
+MESSAGE_SCHEMA = "key string, value string, _version struct<read_at: bigint, topic: string, batch: bigint>"
 BOARDS = {"check": checks.check_board, "sample": samples.sample_board, "delivery": deliveries.delivery_board}
 
 
@@ -175,10 +184,12 @@ class KpiPublisher:
     """Stores facts and publishes one domain's results from ``foreachBatch``."""
 
     def __init__(self, spark: SparkSession, domain: Domain, dims, work_dir: str, lateness_hours: float = 30.0,
-                 emit_unchanged: bool = False):
+                 emit_unchanged: bool = False, messages: bool = False):
         """``emit_unchanged`` publishes every school row of a changed day, not only the changed ones."""
         self.spark, self.domain = spark, domain
-        self.emit_unchanged = emit_unchanged
+        self.emit_unchanged, self.messages = emit_unchanged, messages
+        self.queries = []  # running queries, when started with a trigger interval
+        self._one_at_a_time = threading.Lock()
         self.dims = FixedDimensions(dims)
         self.root = work_dir.rstrip("/")
         self.store = FactStore(spark, self.root)
@@ -198,6 +209,14 @@ class KpiPublisher:
         return latest.where(~F.col("_retracted")).drop("_retracted")
 
     def process(self, topic: str, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's facts and publish what they change.
+
+        The topics' queries take turns, since each compares with what was published last.
+        """
+        with self._one_at_a_time:
+            self._publish(topic, batch, batch_id)
+
+    def _publish(self, topic: str, batch: DataFrame, batch_id: int) -> None:
         versions = self.domain.versions[topic](batch.select(*RECORD_COLUMNS))
         days = self.store.append(topic, batch_id, versions, self.lateness_hours)
         if not days:
@@ -210,26 +229,72 @@ class KpiPublisher:
             return
         summary, school_rows, _ = result
         version = F.struct(F.lit(read_at).alias("read_at"), F.lit(topic).alias("topic"), F.lit(batch_id).alias("batch"))
-        tag = [version.alias("_version")]
+        tag = [version.alias("_version"), F.lit(topic).alias("t")]
+        touched = self.spark.createDataFrame([(day,) for day in days], "biz_date date")
 
         prev = self._last_published_schools(days, (topic, batch_id))
         current = school_rows.withColumn("_retracted", F.lit(False))
-        if prev is None or self.emit_unchanged:
-            changed = current
-        else:
+        changed = current
+        if prev is not None:
             key = ["biz_date", self.domain.school_key]
-            changed = current.subtract(prev.withColumn("_retracted", F.lit(False)).select(*current.columns))
+            if not self.emit_unchanged:
+                changed = current.subtract(prev.withColumn("_retracted", F.lit(False)).select(*current.columns))
             gone = (prev.join(school_rows.select(*key), key, "left_anti")
                     .withColumn("_retracted", F.lit(True)).select(*current.columns))
             changed = changed.unionByName(gone)
         out = f"{self.root}/published"
-        t = F.lit(topic).alias("t")
-        write_day_batches(changed.select(*changed.columns, *tag, t), f"{out}/school", batch_id, ["t"])
-        write_day_batches(summary.select(*summary.columns, *tag, t), f"{out}/summary", batch_id, ["t"])
+        write_day_batches(changed.select("*", *tag), f"{out}/school", batch_id, ["t"])
+        # A day without a summary or a school says so, or its last one would stand for ever.
+        summary = touched.join(summary.withColumn("_retracted", F.lit(False)), "biz_date", "left")
+        write_day_batches(summary.fillna(True, ["_retracted"]).select("*", *tag), f"{out}/summary", batch_id, ["t"])
         latest = self._last_published_schools(days, ("", -1))
         if latest is not None:
-            board = BOARDS[self.domain.name](latest)
-            write_day_batches(board.select(*board.columns, *tag, t), f"{out}/board", batch_id, ["t"])
+            board = touched.join(BOARDS[self.domain.name](latest), "biz_date", "left")
+            board = board.fillna(0, ["schools"]).fillna("[]", ["board"])
+            write_day_batches(board.select("*", *tag), f"{out}/board", batch_id, ["t"])
+        if self.messages:
+            self._send(days, topic, batch_id)
+
+    def _send(self, days, topic: str, batch_id: int) -> None:
+        """Write the batch's published rows as messages, each kind to its own topic."""
+        fields = {"summary": SUMMARY_FIELDS[self.domain.name], "school": BOARD_FIELDS[self.domain.name]}
+        for kind in MESSAGE_KINDS:
+            rows = self._published(kind, days)
+            if rows is None:
+                continue
+            rows = rows.where((F.col("t") == topic) & (F.col("batch") == batch_id))
+            if kind == "board":
+                standing, payload = F.col("schools") > 0, F.col("board")
+            else:
+                standing, payload = ~F.col("_retracted"), json_payload({name: F.col(name) for name in fields[kind]})
+            school = F.col(self.domain.school_key) if kind == "school" else F.lit("")
+            (rows.select(F.to_json(F.struct("biz_date", school.alias("school_id"))).alias("key"),
+                         F.when(standing, payload).alias("value"), "_version")
+             .write.mode("overwrite").parquet(f"{self.root}/topics/{self.domain.name}_{kind}/t={topic}/batch={batch_id}"))
+
+    def standing_messages(self) -> DataFrame:
+        """The last message of every figure that was not withdrawn: ``domain, kind, biz_date, school_id, payload``."""
+        found = self.spark.createDataFrame([], "domain string, kind string, biz_date date, school_id string, payload string")
+        for kind in MESSAGE_KINDS:
+            path = f"{self.root}/topics/{self.domain.name}_{kind}"
+            if not list_children(self.spark, path):
+                continue
+            last = latest_by_key(self.spark.read.schema(MESSAGE_SCHEMA).parquet(path), ["key"], ["_version"], ["value"])
+            key = F.from_json("key", "biz_date date, school_id string")
+            found = found.unionByName(last.where("value is not null").select(
+                F.lit(self.domain.name).alias("domain"), F.lit(kind).alias("kind"), key["biz_date"].alias("biz_date"),
+                F.coalesce(key["school_id"], F.lit("")).alias("school_id"), F.col("value").alias("payload")))
+        return found
+
+    def wait_for_results(self, poll_seconds: float = 0.5) -> None:
+        """Return once something is published or no query runs any more; raise what stopped a query."""
+        while not list_children(self.spark, f"{self.root}/published/summary"):
+            for query in self.queries:
+                if query.exception():
+                    raise query.exception()
+            if not any(query.isActive for query in self.queries):
+                return
+            time.sleep(poll_seconds)
 
     def board_versions(self) -> DataFrame:
         """Every published board: ``biz_date, schools, board`` plus the publishing topic and batch."""
@@ -240,10 +305,11 @@ class KpiPublisher:
                              F.col("_version.batch").alias("batch"), F.col("_version.read_at").alias("read_at"))
 
     def summary_versions(self) -> DataFrame:
-        """Every published summary row with the publishing topic and batch."""
+        """Every published summary row with the publishing topic and batch; withdrawals are left out."""
         rows = self._published("summary")
         if rows is None:
             raise ValueError("nothing published yet")
+        rows = rows.where("not _retracted").drop("_retracted")
         cols = [c for c in rows.columns if c not in ("biz_date", "t", "batch", "_version")]
         return rows.select("biz_date", *cols, F.col("_version.topic").alias("topic"),
                            F.col("_version.batch").alias("batch"))
@@ -269,23 +335,28 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str], handler, checkpoint_root: str,
+def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str | DataFrame], handler, checkpoint_root: str,
                 trigger_interval: str | None = None, max_files_per_trigger: int | None = None):
     """Start one streaming query per topic feeding ``handler(topic, batch_df, batch_id)``.
 
+    A source is a folder or file of records, or any streaming DataFrame with the
+    columns ``key, value, partition, offset, timestamp``, such as ``broker_records``.
+
     With ``trigger_interval`` (e.g. '3 seconds') the queries run
     continuously and are returned; otherwise each processes what is
     available and stops, one topic after the other.
     """
     started = []
     for topic in topics:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        folder, name_filter = stream_location(spark, sources[topic])
-        if name_filter:
-            reader = reader.option("pathGlobFilter", name_filter)
-        stream = reader.parquet(folder)
+        stream = sources[topic]
+        if isinstance(stream, str):
+            reader = spark.readStream.schema(RECORD_SCHEMA)
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            folder, name_filter = stream_location(spark, stream)
+            if name_filter:
+                reader = reader.option("pathGlobFilter", name_filter)
+            stream = reader.parquet(folder)
         writer = (stream.writeStream
                   .foreachBatch(lambda df, batch_id, topic=topic: handler(topic, df, batch_id))
                   .option("checkpointLocation", f"{checkpoint_root}/{topic}"))
@@ -298,11 +369,19 @@ def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str],
     return started
 
 
-def run_kpi_stream(spark: SparkSession, domain: Domain, sources: dict[str, str], dims, work_dir: str,
+def run_kpi_stream(spark: SparkSession, domain: Domain, sources: dict[str, str | DataFrame], dims, work_dir: str,
                    lateness_hours: float = 30.0, trigger_interval: str | None = None,
-                   max_files_per_trigger: int | None = None, emit_unchanged: bool = False) -> KpiPublisher:
-    """Run (or start) the KPI streams of ``domain``; returns the publisher holding the results."""
-    publisher = KpiPublisher(spark, domain, dims, work_dir, lateness_hours, emit_unchanged)
-    run_streams(spark, domain.topics, sources, publisher.process, f"{work_dir.rstrip('/')}/checkpoints",
-                trigger_interval, max_files_per_trigger)
+                   max_files_per_trigger: int | None = None, emit_unchanged: bool = False,
+                   messages: bool = False) -> KpiPublisher:
+    """Run (or start) the KPI streams of ``domain``; returns the publisher holding the results.
+
+    With ``trigger_interval`` the streams go on in the background (``publisher.queries``)
+    and the first results are waited for.
+    """
+    publisher = KpiPublisher(spark, domain, dims, work_dir, lateness_hours, emit_unchanged, messages)
+    queries = run_streams(spark, domain.topics, sources, publisher.process, f"{work_dir.rstrip('/')}/checkpoints",
+                          trigger_interval, max_files_per_trigger)
+    if trigger_interval:
+        publisher.queries = queries
+        publisher.wait_for_results()
     return publisher
