@@ -17,12 +17,12 @@ from canteenwatch.functions.numbers import whole_number
 from canteenwatch.functions.time import iso_instant, utc_instant
 from canteenwatch.operators.diff import restatement, rows_not_in
 from canteenwatch.operators.latest import latest_by_key
-from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, messages, quality, samples, \
-    state
+from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, followup, history, \
+    messages, quality, samples, state
 from canteenwatch.session import run_dir
 from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days, write_slices
 from canteenwatch.sources.cdc import TOPIC_FIELDS
-from canteenwatch.sources.tables import TOPICS, Tables
+from canteenwatch.sources.tables import SNAPSHOTS, TOPICS, Tables
 
 
 class Dimensions:
@@ -244,6 +244,37 @@ def distinct_dishes(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSH
                                    Dimensions(t, dt).canteen_org())
 
 
+def sample_school_at_collection(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Canteen and school of each collected sample at its collection and today."""
+    t = Tables(spark, base_dir)
+    return history.sample_schools(t.topic("sample_cdc"), t.snapshot("staff_snapshot", dt),
+                                  t.read("restaurant_info_snapshot"), t.snapshot("restaurant_info_snapshot", dt))
+
+
+def food_after_failed_check(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Samples of meals whose cook had failed that day's check and not passed again before."""
+    t = Tables(spark, base_dir)
+    return followup.food_after_failed_check(checks.check_kpi_facts(*_check_topics(t)),
+                                            state.sample_state(t.topic("sample_cdc")), Dimensions(t, dt).staff_org())
+
+
+def failed_check_followup(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Failed checks with their findings, the person's next pass that day and the supervisor's review."""
+    t = Tables(spark, base_dir)
+    normal, abnormal = _check_topics(t)
+    return followup.failed_check_followup(
+        checks.abnormal_check_clean(abnormal, t.enquiry_items()), checks.check_kpi_facts(normal, abnormal), abnormal,
+        state.abnormal_review_state(abnormal), Dimensions(t, dt).canteen_org())
+
+
+def kpi_coverage(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT) -> DataFrame:
+    """Per domain and day, how many facts reach a school, and why the others count nowhere."""
+    t = Tables(spark, base_dir)
+    return followup.kpi_coverage(
+        checks.check_kpi_facts(*_check_topics(t)), samples.sample_facts(t.topic("sample_cdc")),
+        deliveries.delivery_etl(t.topic("delivery_cdc")), t.snapshot("staff_snapshot", dt), Dimensions(t, dt).canteen_org())
+
+
 # ---------------------------------------------------------------- deliveries
 
 def delivery_line_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,6 +339,13 @@ def delivery_line_metrics(spark: SparkSession, base_dir: str, dt: str = DEFAULT_
                                             deliveries.deleted_deliveries(t.topic("delivery_cdc")))
 
 
+def supplier_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier: deliveries accepted, lines that passed inspection, and passed lines that fell short."""
+    t = Tables(spark, base_dir)
+    return deliveries.supplier_quality(state.delivery_state(t.topic("delivery_cdc")),
+                                       state.delivery_line_state(t.topic("delivery_line_cdc")))
+
+
 # ----------------------------------------------------------- writing ETL jobs
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -477,6 +515,24 @@ def dimension_log_state(spark: SparkSession, base_dir: str, first_as_of: date =
     return dimension_log.fold_log(dimension_log.dimension_log(dims, first_as_of, last_as_of))
 
 
+def dimension_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      district: str | None = None) -> DataFrame:
+    """Validity history of all four dimensions over every stored snapshot, written as a table.
+
+    ``district`` holds for all dates; it defaults to the largest one of the last snapshot.
+    """
+    t = Tables(spark, base_dir)
+    dates = sorted(r["dt"] for r in union_all([t.read(name).select("dt") for name in SNAPSHOTS]).distinct().collect())
+    if district is None and dates:
+        largest = dimensions.largest_district(t.snapshot("canteen_snapshot", dates[-1])).first()
+        district = largest["district"] if largest else None
+    dims = _dimension_inputs(t, dates, district)
+    if district is None:  # without a district nobody must be checked
+        dims["headcount"] = dims["headcount"].where(F.lit(False))
+    table = history.validity_history(history.dimension_rows(dims), dates)
+    return overwrite_days(table, f"{_out(spark, out_dir, 'dimension_history')}/history", ["dim"]).select(*table.columns)
+
+
 # ---------------------------------------------------------------- dashboards
 
 def _domain_results(spark, base_dir, dt, district):

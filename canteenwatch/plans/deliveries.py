@@ -192,3 +192,23 @@ def delivery_line_metrics(headers: DataFrame, lines_with_quantity: DataFrame, or
     return (days.join(total, "biz_date", "left").join(exact, "biz_date", "left")
             .select("biz_date", F.coalesce("total_lines", F.lit(0)).alias("total_lines"),
                     F.coalesce("exact_names", F.lit(0)).alias("exact_names")))
+
+
+def supplier_quality(current_deliveries: DataFrame, current_lines: DataFrame) -> DataFrame:
+    """Per supplier: deliveries started and accepted, and how the goods lines of accepted ones did.
+
+    A passed line is short when it arrived with less than was sent, or with a quantity
+    that is no number. Lines are added up per delivery before they meet the suppliers.
+    """
+    passed = F.col("valid_result") == "1"
+    per_delivery = current_lines.groupBy(F.col("distribution_id").alias("id")).agg(
+        F.count_if(F.col("valid_result") != "").alias("inspected"), F.count_if(passed).alias("passed"),
+        F.count_if(passed & ~numeric_full()).alias("short"))
+    accepted = F.col("status") == "3"
+    lines = [F.coalesce(F.sum(F.when(accepted, F.col(c))), F.lit(0)).alias(c) for c in ("inspected", "passed", "short")]
+    counts = current_deliveries.join(per_delivery, "id", "left").groupBy("supplier_name").agg(
+        F.count_if(F.col("status").isin("2", "3")).alias("started"), F.count_if(accepted).alias("accepted"), *lines)
+    rates = {"executeRate": ("accepted", "started"), "qualifiedRate": ("passed", "inspected"),
+             "notStandardRate": ("short", "passed")}
+    return counts.where("started > 0").select("*", *[
+        F.coalesce(pct(F.col(n), F.col(d)), F.lit(0.0)).alias(name) for name, (n, d) in rates.items()])

@@ -30,6 +30,7 @@ def sample_versions(records: DataFrame) -> DataFrame:
     return kept.select(
         "partition", "offset", "timestamp", "value",
         F.col("after.id").alias("id"), F.col("after.person_id").alias("person_id"),
+        F.col("after.catering_id").alias("catering_id"),
         whole_number(F.col("after.servings"), "int").alias("servings"),
         iso_instant(F.col("after.start_date")).alias("start_date"),
         iso_instant(F.col("after.end_date")).alias("end_date"),

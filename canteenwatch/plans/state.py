@@ -50,7 +50,8 @@ def delivery_state(records: DataFrame) -> DataFrame:
     c = F.col
     return current_state(records, "delivery_cdc", {
         "id": c("id"), "catering_id": c("catering_id"), "status": c("status"), "accept_time": c("accept_time"),
-        "create_time": c("create_time"), "last_offset": c("last_offset"), "last_ts": c("last_ts")})
+        "create_time": c("create_time"), "supplier_name": c("supplier_name"), "last_offset": c("last_offset"),
+        "last_ts": c("last_ts")})
 
 
 def delivery_line_state(records: DataFrame) -> DataFrame:
