@@ -352,49 +352,47 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
 
 
-def store_check_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+def store_check_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check ETL run: write cleaned normal and abnormal checks, the merged facts by day, and rejects.
 
-    Each topic is parsed once; the merged table is built from the two
-    stored tables.  Tables are overwritten per business day, so a rerun adds
-    no duplicates.  Returns the output folder.
+    The merged table is built from the two stored tables.  Tables are
+    overwritten per business day, so a rerun adds no duplicates.  Returns the
+    merged facts as stored.
     """
     out = _out(spark, out_dir, "check_etl")
     t = Tables(spark, base_dir)
     normal, abnormal = _check_topics(t)
-    overwrite_days(checks.normal_check_clean(normal), f"{out}/normal_check")
-    overwrite_days(checks.abnormal_check_clean(abnormal, t.enquiry_items()), f"{out}/abnormal_check")
-    merged = checks.merge_check_facts(spark.read.parquet(f"{out}/normal_check"),
-                                      spark.read.parquet(f"{out}/abnormal_check"))
-    overwrite_days(merged, f"{out}/check_fact")
+    # A topic may have no usable check; its table is then empty.
+    facts = checks.merge_check_facts(
+        overwrite_days(checks.normal_check_clean(normal), f"{out}/normal_check"),
+        overwrite_days(checks.abnormal_check_clean(abnormal, t.enquiry_items()), f"{out}/abnormal_check"))
+    stored = overwrite_days(facts, f"{out}/check_fact")
     rejected = quality.rejects("normal_check_cdc", normal).unionByName(quality.rejects("abnormal_check_cdc", abnormal))
     overwrite_days(rejected, f"{out}/rejects", ["topic"])
-    return out
+    return stored
 
 
 def check_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged daily check facts of both topics, as stored by the check ETL run."""
-    out = store_check_facts(spark, base_dir, out_dir)
-    return spark.read.parquet(f"{out}/check_fact").select(*checks.CHECK_ETL_COLUMNS)
+    return store_check_facts(spark, base_dir, out_dir).select(*checks.CHECK_ETL_COLUMNS)
 
 
-def store_delivery_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
-    """Delivery ETL run: write cleaned headers and lines by day, and rejects of both topics."""
+def store_delivery_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivery ETL run: write cleaned headers and lines by day, and rejects of both topics; returns the headers."""
     out = _out(spark, out_dir, "delivery_etl")
     t = Tables(spark, base_dir)
-    overwrite_days(deliveries.delivery_etl(t.topic("delivery_cdc")), f"{out}/delivery")
+    stored = overwrite_days(deliveries.delivery_etl(t.topic("delivery_cdc")), f"{out}/delivery")
     overwrite_days(deliveries.delivery_line_clean(t.topic("delivery_line_cdc")), f"{out}/delivery_line")
     rejected = (quality.rejects("delivery_cdc", t.topic("delivery_cdc"))
                 .unionByName(quality.rejects("delivery_line_cdc", t.topic("delivery_line_cdc"))))
     overwrite_days(rejected, f"{out}/rejects", ["topic"])
-    return out
+    return stored
 
 
 def delivery_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned delivery headers, as stored by the delivery ETL run."""
-    out = store_delivery_facts(spark, base_dir, out_dir)
-    return spark.read.parquet(f"{out}/delivery").select(*deliveries.HEADER_COLUMNS, "event_ts", "biz_date",
-                                                        "event_time_local")
+    return store_delivery_facts(spark, base_dir, out_dir).select(*deliveries.HEADER_COLUMNS, "event_ts", "biz_date",
+                                                                 "event_time_local")
 
 
 # --------------------------------------------------------------- data quality

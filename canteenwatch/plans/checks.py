@@ -8,7 +8,7 @@ the order of their checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteenwatch.functions import findings
@@ -18,7 +18,7 @@ from canteenwatch.operators.board import collect_board
 from canteenwatch.operators.counting import distinct_counts
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.operators.lookup import label_codes
-from canteenwatch.sources.cdc import parse_changes, upserts
+from canteenwatch.sources.cdc import is_upsert, parse_changes
 
 # Order that decides which of several kept records of one id wins.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -27,18 +27,32 @@ CHECK_ETL_COLUMNS = ["flag", "id", "catering_id", "safeter_id", "event_ts", "biz
                      "face_erro_item", "hand_erro_item", "ask_erro_item", "rectification_results", "err_photo"]
 
 
+def is_normal_check() -> Column:
+    """Whether a parsed change inserts a start-of-shift check."""
+    return is_abnormal_check() & (F.col("after.sign_type") == "1")
+
+
+def is_abnormal_check() -> Column:
+    """Whether a parsed change of the abnormal topic inserts a check (there is no shift test)."""
+    return is_upsert(["c"])
+
+
+def sign_millis() -> Column:
+    return usable_millis(whole_number(F.col("after.sign_time")))
+
+
+def _versions(kept: DataFrame) -> DataFrame:
+    return kept.select("partition", "offset", "timestamp", "value", "after.*", sign_millis().alias("sign_ms"))
+
+
 def normal_check_versions(records: DataFrame) -> DataFrame:
     """Kept normal-check records: inserts of start-of-shift checks, with ``sign_ms``."""
-    kept = upserts(parse_changes(records, "normal_check_cdc"), ["c"]).where(F.col("after.sign_type") == "1")
-    return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       usable_millis(whole_number(F.col("after.sign_time"))).alias("sign_ms"))
+    return _versions(parse_changes(records, "normal_check_cdc").where(is_normal_check()))
 
 
 def abnormal_check_versions(records: DataFrame) -> DataFrame:
-    """Kept abnormal-check records: every insert (there is no shift test), with ``sign_ms``."""
-    kept = upserts(parse_changes(records, "abnormal_check_cdc"), ["c"])
-    return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       usable_millis(whole_number(F.col("after.sign_time"))).alias("sign_ms"))
+    """Kept abnormal-check records: every insert, with ``sign_ms``."""
+    return _versions(parse_changes(records, "abnormal_check_cdc").where(is_abnormal_check()))
 
 
 def _latest(versions: DataFrame, payload) -> DataFrame:

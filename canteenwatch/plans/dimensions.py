@@ -85,9 +85,3 @@ def school_headcount(headcount_df: DataFrame, org: DataFrame) -> DataFrame:
     return (headcount_df.join(mapped, ["dt", "catering_id"])
             .groupBy("dt", "organ_no")
             .agg(F.sum("staff_num").alias("staff_num")))
-
-
-def school_names(org: DataFrame) -> DataFrame:
-    """One name per school: ``dt, organ_no, organ_name`` = greatest spelling."""
-    return (org.where(F.col("organ_no").isNotNull())
-            .groupBy("dt", "organ_no").agg(F.max("organ_name").alias("organ_name")))

@@ -8,7 +8,7 @@ triple of the day counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteenwatch.config import RETENTION_HOURS
@@ -17,21 +17,27 @@ from canteenwatch.functions.time import business_date, day_end, day_start, hours
     usable_millis, wall_millis_to_instant
 from canteenwatch.operators.board import collect_board
 from canteenwatch.operators.latest import latest_by_key
-from canteenwatch.sources.cdc import parse_changes, upserts
+from canteenwatch.sources.cdc import is_upsert, parse_changes
 
 SAMPLE_FACT_COLUMNS = ["id", "person_id", "servings", "start_date", "end_date", "create_date", "modify_date",
                        "biz_date"]
 
 
+def is_collected_sample() -> Column:
+    """Whether a parsed change updates a sample to collected (status '2', not deleted)."""
+    return is_upsert(["u"]) & (F.col("after.del_flag") == "0") & (F.col("after.status") == "2")
+
+
+def sample_servings() -> Column:
+    return whole_number(F.col("after.servings"), "int")
+
+
 def sample_versions(records: DataFrame) -> DataFrame:
-    """Collected sample records (update, status '2', not deleted) with typed fields."""
-    kept = (upserts(parse_changes(records, "sample_cdc"), ["u"])
-            .where((F.col("after.del_flag") == "0") & (F.col("after.status") == "2")))
-    return kept.select(
+    """Collected sample records with typed fields."""
+    return parse_changes(records, "sample_cdc").where(is_collected_sample()).select(
         "partition", "offset", "timestamp", "value",
         F.col("after.id").alias("id"), F.col("after.person_id").alias("person_id"),
-        F.col("after.catering_id").alias("catering_id"),
-        whole_number(F.col("after.servings"), "int").alias("servings"),
+        F.col("after.catering_id").alias("catering_id"), sample_servings().alias("servings"),
         iso_instant(F.col("after.start_date")).alias("start_date"),
         iso_instant(F.col("after.end_date")).alias("end_date"),
         iso_instant(F.col("after.create_date")).alias("create_date"),
@@ -66,7 +72,7 @@ def _sample_counts(scoped: DataFrame, keys) -> DataFrame:
     return per_sample.groupBy(*keys).agg(
         F.sum("servings").cast("bigint").alias("sampleNum"),
         F.count(F.col("id")).alias("getCnt"),
-        F.sum(F.col("ok").cast("bigint")).alias("compliant"))
+        F.count_if(F.col("ok") & F.col("id").isNotNull()).alias("compliant"))
 
 
 def sample_summary(facts: DataFrame, staff_org: DataFrame) -> DataFrame:
@@ -134,13 +140,20 @@ def sample_retention_detail(facts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ sample labels
 
+def is_verified_label() -> Column:
+    """Whether a parsed change writes a verified (status '2') label with all its ids."""
+    return (is_upsert(["c", "u"]) & F.col("after.catering_id").isNotNull() & F.col("after.sample_id").isNotNull()
+            & F.col("after.food_id").isNotNull() & (F.col("after.status") == "2"))
+
+
+def label_millis() -> Column:
+    return usable_millis(whole_number(F.col("after.create_date")))
+
+
 def sample_label_versions(records: DataFrame) -> DataFrame:
-    """Kept label records: verified (status '2') labels with all ids, plus ``create_ms``."""
-    kept = (upserts(parse_changes(records, "sample_label_cdc"), ["c", "u"])
-            .where(F.col("after.catering_id").isNotNull() & F.col("after.sample_id").isNotNull()
-                   & F.col("after.food_id").isNotNull() & (F.col("after.status") == "2")))
-    return kept.select("partition", "offset", "timestamp", "value", "after.*",
-                       usable_millis(whole_number(F.col("after.create_date"))).alias("create_ms"))
+    """Kept label records, plus ``create_ms``."""
+    return parse_changes(records, "sample_label_cdc").where(is_verified_label()).select(
+        "partition", "offset", "timestamp", "value", "after.*", label_millis().alias("create_ms"))
 
 
 def sample_label_facts(records: DataFrame) -> DataFrame:

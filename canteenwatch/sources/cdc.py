@@ -53,9 +53,15 @@ def key_id(key: Column) -> Column:
     return F.from_json(key, T.StructType([T.StructField("id", T.StringType())]))["id"]
 
 
-def _is_text_op(op: Column) -> Column:
-    """Whether ``op`` was text: numbers, flags and nested values are read as text that looks like them."""
-    return F.coalesce(~op.rlike(r"^([-0-9{\[]|(true|false)$)"), F.lit(False))
+def _is_text_op(op: Column, value: Column) -> Column:
+    """Whether ``op`` was text in the JSON ``value``.
+
+    Numbers, flags and nested values are read as text too; only where an op looks
+    like one of them is the value parsed again, with its types.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.op", "variant"))
+    doubtful = op.rlike(r"^([-0-9{\[]|(true|false)$)")
+    return F.when(op.isNull(), False).when(doubtful, F.coalesce(kind == "STRING", F.lit(False))).otherwise(True)
 
 
 def parse_changes(records: DataFrame, topic: str, with_before: bool = False) -> DataFrame:
@@ -80,15 +86,14 @@ def parse_changes(records: DataFrame, topic: str, with_before: bool = False) ->
                          *before,
                          F.col("_env.after").alias("after"),
                          F.col("value").isNull().alias("tombstone"),
-                         (F.col("value").isNotNull() & ~_is_text_op(F.col("_env.op"))).alias("malformed"))
+                         (F.col("value").isNotNull() & ~_is_text_op(F.col("_env.op"), F.col("value"))).alias("malformed"))
 
 
-def upserts(changes: DataFrame, ops) -> DataFrame:
-    """Changes with one of ``ops`` and a row image in ``after``."""
-    return changes.where(F.col("op").isin(list(ops)) & F.col("after").isNotNull())
+def is_upsert(ops) -> Column:
+    """Whether a parsed change has one of ``ops`` and a row image in ``after``."""
+    return F.col("op").isin(list(ops)) & F.col("after").isNotNull()
 
 
-def after_fields(changes: DataFrame, fields=None) -> DataFrame:
-    """Flatten ``after`` next to the record coordinates."""
-    cols = [F.col(f"after.{f}").alias(f) for f in (fields or [])] if fields else [F.col("after.*")]
-    return changes.select("partition", "offset", "timestamp", *cols)
+def upserts(changes: DataFrame, ops) -> DataFrame:
+    """Changes with one of ``ops`` and a row image in ``after``."""
+    return changes.where(is_upsert(ops))

@@ -4,8 +4,9 @@ import os
 import time
 from datetime import datetime
 
+from canteenwatch import jobs
 from canteenwatch.functions.time import utc_instant
-from canteenwatch.plans import checks, quality
+from canteenwatch.plans import checks, quality, samples
 
 RECORDS = "partition int, offset long, timestamp timestamp, key string, value string"
 
@@ -48,3 +49,39 @@ def test_day_without_known_staff_counts_zero(spark):
     staff = spark.createDataFrame([("k", 4)], "id string, staff_num long")
     row = checks.check_summary(facts, staff, org).first()
     assert (row.staffNum, row.checkNum, row.execRate, row.passRate) == (4, 0, 0.0, None)
+
+
+def test_ops_that_look_like_numbers_are_text(spark):
+    # Made-up records: quoted ops of any look are text; the last four are not
+    ops = ['"1"', '"5x"', '"true"', '"{"', "true", "-1", '{"a":1}', "null"]
+    topic = records(spark, [check("a", 1743580800000, op=op) for op in ops])
+    rejected = sorted((r.offset, r.reason) for r in quality.rejects("normal_check_cdc", topic).collect())
+    assert rejected == [(i, "malformed") for i in range(4, 8)]
+
+
+def test_topic_without_usable_records(spark, scratch):
+    # Made-up records: one passed check, and an abnormal topic that holds only a tombstone
+    records(spark, [check("a", 1743580800000)]).write.parquet(f"{scratch}/normal_check_cdc.parquet")
+    records(spark, [None]).write.parquet(f"{scratch}/abnormal_check_cdc.parquet")
+    for topic in ("delivery_cdc", "delivery_line_cdc"):
+        records(spark, [None]).write.parquet(f"{scratch}/{topic}.parquet")
+    spark.createDataFrame([], "id string, title string, sort_no int, del_flag string").write.parquet(
+        f"{scratch}/enquiry_item.parquet")
+    assert [(r.flag, r.id) for r in jobs.check_etl(spark, scratch).collect()] == [("1", "a")]
+    assert jobs.delivery_etl(spark, scratch).collect() == []
+
+
+def test_reconciliation_tells_copies_from_resent_messages(spark):
+    # Made-up records: one stored twice, the same message sent again, a tombstone and a damaged value
+    topic = records(spark, [check("a", 1743580800000), check("a", 1743580800000), None, "{"])
+    row = quality.reconciliation("normal_check_cdc", topic.union(topic.where("offset = 0")), None).first()
+    assert tuple(row) == ("normal_check_cdc", 5, 4, 3, 1, 1, 1)
+
+
+def test_sample_without_id_is_in_no_count(spark):
+    facts = spark.createDataFrame(
+        [(sample_id, "p", 2, datetime(2025, 4, 1), datetime(2025, 4, 4), datetime(2025, 4, 4).date())
+         for sample_id in ("s", None)],
+        "id string, person_id string, servings int, start_date timestamp, end_date timestamp, biz_date date")
+    row = samples.sample_summary(facts, spark.createDataFrame([("p", "school")], "id string, organ_no string")).first()
+    assert (row.getCnt, row.standardRate) == (1, 100.0)
