@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canteenwatch.llm.batches import parts
+from canteenwatch.llm.batches import Numbered, list_bounds, parts, pick_lists
 
 # How the byte-level tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,40 +67,20 @@ class ByteTokenizer:
 
             self._model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         found = [self._model.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
-        return np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32), _bounds(_sizes(found))
-
-
-def _bounds(sizes: np.ndarray) -> np.ndarray:
-    """Where each of the lists of these sizes begins, and the end of the last."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32), list_bounds(_sizes(found))
 
 
 def _sizes(lists: list) -> np.ndarray:
     return np.array([len(x) for x in lists], np.int64)
 
 
-def _pick(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of ``rows`` one after another, and where each row's begin."""
-    sizes = bounds[rows + 1] - bounds[rows]
-    picked = _bounds(sizes)
-    return values[np.arange(picked[-1]) + np.repeat(bounds[rows] - picked[:-1], sizes)], picked
-
-
-class _Numbered(dict):
-    """Numbers its keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class PieceModel:
     """A SentencePiece model, which puts a space before every text itself.
 
     No piece reaches from a word into the space after it, so every word is encoded
     once, with the spaces before it, and remembered.
     """
-    REMEMBERED = 200_000  # words
+    REMEMBERED = 200_000  # words, and ten times as many tokens
 
     def __init__(self, path: str):
         import sentencepiece
@@ -125,8 +105,8 @@ class PieceModel:
 
             self._model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             self._words = None
-        if self._words is None or len(self._words) > self.REMEMBERED:
-            self._words, self._pieces, self._starts = _Numbered(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        if self._words is None or len(self._words) > self.REMEMBERED or len(self._pieces) > 10 * self.REMEMBERED:
+            self._words, self._pieces, self._starts = Numbered(), np.zeros(0, np.int32), np.zeros(1, np.int64)
         before = len(self._words)
         words = [WORD.findall(" " + text) if text else [] for text in texts]
         used = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), np.int64)
@@ -134,9 +114,9 @@ class PieceModel:
         # A single space at the end of a text; the model puts none before an empty text.
         new = [tokens or [self._model.piece_to_id(MARKER)] for tokens in new]
         self._pieces = np.concatenate([self._pieces, np.fromiter(chain.from_iterable(new), np.int32)])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + _bounds(_sizes(new))[1:]])
-        pieces, starts = _pick(self._pieces, self._starts, used)
-        return pieces, starts[_bounds(_sizes(words))]
+        self._starts = np.concatenate([self._starts, self._starts[-1] + list_bounds(_sizes(new))[1:]])
+        pieces, starts = pick_lists(self._pieces, self._starts, used)
+        return pieces, starts[list_bounds(_sizes(words))]
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +158,7 @@ class _Side:
         """Tokens of all texts, their bounds, and whether each text's tokens give back ``whole``."""
         numbers, bounds = self.tokenizer.encode(texts)
         data = b"".join(buffer.to_pybytes() for buffer in self.bytes.take(pa.array(numbers)).buffers()[2:] if buffer)
-        edges = _bounds(self.sizes[numbers])[bounds].tolist()
+        edges = list_bounds(self.sizes[numbers])[bounds].tolist()
         return numbers, bounds, np.array([data[low:high] == text
                                           for low, high, text in zip(edges[:-1], edges[1:], whole)])
 
@@ -227,7 +207,7 @@ class TokenAligner:
         for side, (numbers, bounds) in zip(sides, found):
             if not kept.all():
                 numbers = numbers[np.repeat(kept, np.diff(bounds))]
-                bounds = _bounds(np.where(kept, np.diff(bounds), 0))
+                bounds = list_bounds(np.where(kept, np.diff(bounds), 0))
             tokens.append((numbers, bounds))
             ends.append(np.cumsum(side.sizes[numbers]))
         cuts = common_ends(*ends, sum(len(text) for text, keep in zip(whole, kept) if keep))
@@ -287,7 +267,7 @@ class TokenAligner:
             for batch in parts(batches, "size", BATCH_TOKENS):
                 groups = _Groups(batch, kinds)
                 at = np.searchsorted(links, groups.links)
-                sums = [_bounds(values[at])[groups.bounds] for values in (is_best, n)]
+                sums = [list_bounds(values[at])[groups.bounds] for values in (is_best, n)]
                 digests = [sha256(text).hexdigest() if text else "" for text in groups.texts(names)]
                 numbers = [groups.bounds_a, groups.bounds_b, groups.bounds, groups.bounds, *sums]
                 yield pa.RecordBatch.from_arrays(

@@ -1,4 +1,4 @@
-"""Parts of Arrow batches, so that the memory of a task is bounded by bytes and not by rows."""
+"""Arrow batches cut by size, and lists of numbers kept one after another in one array."""
 
 from __future__ import annotations
 
@@ -17,3 +17,23 @@ def parts(batches: Iterator[pa.RecordBatch], size: str, limit: int) -> Iterator[
             high = max(low + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(low, high - low)
             low = high
+
+
+def list_bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where each of the lists of these sizes begins, and the end of the last."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def pick_lists(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``rows`` one after another, and where each row's begin."""
+    sizes = bounds[rows + 1] - bounds[rows]
+    picked = list_bounds(sizes)
+    return values[np.arange(picked[-1]) + np.repeat(bounds[rows] - picked[:-1], sizes)], picked
+
+
+class Numbered(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number

@@ -12,12 +12,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canteenwatch.llm.batches import Numbered, list_bounds, pick_lists
+
 MARKER = "▁"
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # No text is cut between a space and the word after it; no piece crosses these units.
@@ -89,7 +92,11 @@ class PieceTrie:
 
 
 class PieceTokenizer:
-    """Pieces with log scores; ``byte_ids`` gives the piece of each of the 256 byte values."""
+    """Pieces with log scores; ``byte_ids`` gives the piece of each of the 256 byte values.
+
+    No piece crosses a unit of text, so each unit is encoded once and remembered.
+    """
+    REMEMBERED = 200_000  # units, and ten times as many pieces
 
     def __init__(self, pieces: Iterable[tuple[str, int, float]], byte_ids: list[int]):
         pieces = list(pieces)
@@ -106,6 +113,7 @@ class PieceTokenizer:
             self.text[number] = piece.replace(MARKER, " ").encode()
         # Below every piece, so bytes stand in only where nothing else fits.
         self.score[self.byte_ids] = min((score for _, _, score in pieces), default=0.0) - 10
+        self._forget()
 
     @classmethod
     def from_model(cls, path: str) -> PieceTokenizer:
@@ -180,20 +188,21 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts one after another, and the bounds of each text."""
-        known: dict[str, int] = {}
-        used, per_text = [], []
-        for text in texts:
-            units = UNIT.findall(" " + text) if text else []
-            used += [known.setdefault(unit, len(known)) for unit in units]
-            per_text.append(len(units))
-        if not used:
-            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        pieces, bounds = self._encode_units(list(known))
-        used = np.array(used)
-        counts = bounds[used + 1] - bounds[used]
-        ends = np.cumsum(counts)
-        source = np.arange(ends[-1]) + np.repeat(bounds[used] - ends + counts, counts)
-        return pieces[source], np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
+        if len(self._units) > self.REMEMBERED or len(self._pieces) > 10 * self.REMEMBERED:
+            self._forget()
+        before = len(self._units)
+        units = [UNIT.findall(" " + text) if text else [] for text in texts]
+        used = np.fromiter(map(self._units.__getitem__, chain.from_iterable(units)), np.int64)
+        new = list(islice(self._units, before, None))
+        if new:
+            pieces, bounds = self._encode_units(new)
+            self._pieces = np.concatenate([self._pieces, pieces])
+            self._starts = np.concatenate([self._starts, self._starts[-1] + bounds[1:]])
+        pieces, starts = pick_lists(self._pieces, self._starts, used)
+        return pieces, starts[list_bounds(np.array([len(x) for x in units], np.int64))]
+
+    def _forget(self) -> None:
+        self._units, self._pieces, self._starts = Numbered(), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def decode(self, pieces: Iterable[int]) -> str:
         """The text that ``encode`` turned into ``pieces``."""
@@ -220,6 +229,8 @@ def encode_documents(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        spelled = pa.array(model.text, pa.large_binary())
+        sizes = np.array([len(piece) for piece in model.text])
         for batch in batches:
             low = 0
             size = np.cumsum(batch.column("n").to_numpy())
@@ -230,9 +241,11 @@ def encode_documents(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
                 low = high
                 texts = part.column("text").to_pylist()
                 pieces, bounds = model.encode([text or "" for text in texts])
-                numbers = pieces.tolist()
-                restored = [None if text is None else model.decode(numbers[a:b]) == text
-                            for text, a, b in zip(texts, bounds.tolist(), bounds[1:].tolist())]
+                # All pieces' bytes one after another, cut where the texts end.
+                data = b"".join(x.to_pybytes() for x in spelled.take(pa.array(pieces)).buffers()[2:] if x)
+                ends = np.concatenate([[0], np.cumsum(sizes[pieces])])[bounds].tolist()
+                restored = [None if text is None else data[a:b] == (b" " + text.encode() if text else b"")
+                            for text, a, b in zip(texts, ends, ends[1:])]
                 missing = np.array([text is None for text in texts])
                 lists = pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32(), mask=np.append(missing, False)), pa.array(pieces, pa.int32()))
