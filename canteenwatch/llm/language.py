@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 # Documents per language the models are counted from, about; all where there are fewer.
 SAMPLE_DOCS = 3000
+# Documents a language needs before some are set aside for its limit.
+MIN_LIMIT_DOCS = 200
 # Share of known texts that the limit of a language accepts.
 ACCEPTED_SHARE = 0.999
 UNDETERMINED = "und"
@@ -134,7 +136,9 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Language
     """Learn from rows of ``docs`` with a text and a lang, leaving out those held out.
 
     Counts come from about ``sample_docs`` documents per language, chosen by a
-    hash of their id; a tenth of them sets the limits of rejection instead.
+    hash of their id; a tenth of them sets the limits of rejection instead. A
+    language with fewer than ``MIN_LIMIT_DOCS`` documents needs them all to be
+    counted, and so has no limit.
     Only the counts reach the driver: as many rows as the sample has different
     sequences.
     """
@@ -144,7 +148,8 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Language
     # One row per language, each of which gets a model on the driver anyway; a
     # shuffle would bring all texts of a language to one task.
     sample = known.join(F.broadcast(sizes), "lang").filter(draw * F.col("n") < sample_docs).select(
-        "lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(10)) == 0).alias("for_limit"))
+        "lang", "text", ((F.col("n") >= MIN_LIMIT_DOCS)
+                         & (F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(10)) == 0)).alias("for_limit"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,7 +188,8 @@ def identify_languages(docs: DataFrame, learned: LanguageModels) -> DataFrame:
     Columns: doc_id; held_out; lang_pred, a learned language, or ``und`` where
     the text is null or has no letter; score, the share of the best language
     when each counts by its bits per character, 0 for ``und``; rejected, whether the text is
-    unlike what the language is known from. Ties go to the first by name.
+    unlike what the language is known from. Ties go to the first by name. An
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learned)  # bounded by the training sample
 
@@ -207,5 +213,7 @@ def identify_languages(docs: DataFrame, learned: LanguageModels) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "held_out": batch["held_out"].iloc[part],
                                     "lang_pred": names[best], "score": score, "rejected": rejected})
 
-    rows = docs.select("doc_id", "text", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
-    return rows.mapInPandas(judge, "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean")
+    # Ids travel as text: pandas would round large ones next to a null.
+    rows = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
+    judged = rows.mapInPandas(judge, "doc_id string, held_out boolean, lang_pred string, score double, rejected boolean")
+    return judged.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -29,6 +29,8 @@ SEED = 17
 # The order of a leaf is first summed in this many ranges, so that no task ever
 # sorts a whole leaf.
 ORDER_RANGES = 4096
+# Up to this many leaves, their shares are sent to every task and the rows stay where they are.
+BROADCAST_LEAVES = 100_000
 
 
 def leaf_columns() -> dict[str, Column]:
@@ -89,15 +91,17 @@ def leaf_budgets(leaves: DataFrame, share: float = 1.0, max_epochs: int = MAX_EP
 
 def mixed_copies(docs: DataFrame, share: float = 1.0, max_epochs: int = MAX_EPOCHS,
                  weights: Mapping[str, Mapping[str, float]] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """``docs`` with its leaf, ``n_tokens`` (words) and ``copies``, the epochs that take the row.
+    """How many epochs take each row of ``docs``.
 
-    Documents have doc_id, text, lang and source; other columns are kept unless
-    they bear the name of an added one, which replaces them. Rows with the same
+    Columns: doc_id; domain, language, origin, the row's leaf; n_tokens, its
+    words; copies, the epochs that take it; row, all its columns. Documents have
+    doc_id, text, lang and source, and any others. Rows with the same
     doc_id stand at the same place of the order, so a prefix takes all or none
     of them. Documents without words take no room and are in every epoch begun.
     An empty table gives no rows.
     """
-    placed = docs.withColumns({**leaf_columns(), "n_tokens": F.size(words(F.col("text"))).cast("long")})
+    added = {**leaf_columns(), "n_tokens": F.size(words(F.col("text"))).cast("long")}
+    placed = docs.select("doc_id", *[column.alias(name) for name, column in added.items()], F.struct("*").alias("row"))
     narrow = stored(placed.select("doc_id", "n_tokens", *LEVELS), "mix_tokens")
     leaves = narrow.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
     budgets = stored(
@@ -120,6 +124,8 @@ def mixed_copies(docs: DataFrame, share: float = 1.0, max_epochs: int = MAX_EPOC
                  .withColumn("end", F.col("held_before") + F.sum("n_tokens").over(within))
                  .filter("end > rest").groupBy(*LEVELS).agg(F.min("order").alias("first_out")))
     plan = budgets.select(*LEVELS, "epochs").join(first_out, list(LEVELS), "left")
+    if budgets.count() <= BROADCAST_LEAVES:
+        plan = F.broadcast(plan)
 
     in_prefix = F.coalesce(_order(F.col("epochs"), seed) < F.col("first_out"), F.lit(False))
     return placed.join(plan, list(LEVELS)).withColumn(
@@ -130,4 +136,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: the columns of ``docs``, a row for each epoch that takes it."""
     chosen = mixed_copies(docs, **options).filter("copies > 0")
     epochs = chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return epochs.select(*docs.columns)
+    return epochs.select("row.*")

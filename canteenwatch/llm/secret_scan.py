@@ -42,13 +42,15 @@ CUE = re.compile(r"(?P<phrase>passphrase|mnemonic|(?:seed|recovery)_phrase)|(?P<
                  re.IGNORECASE)
 CUE_WORD = re.compile(r"[A-Za-z_.-]+[0-9]?=?")
 SHAPE = re.compile(r"(?<!\S)(?=\S*?[0-9])(?=\S*?[A-Za-z])\S{8,}|(?<![A-Za-z])[A-Za-z]{20,}")
+# The password in an address such as scheme://user:password@host
+LOGIN = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
 CONTEXT_CHARS = 60
 SPACE = re.compile(r"\s")
 OUTSIDE, BEGIN, INSIDE = range(3)
 CODE_MARK = re.compile(r"[{};=]\s*\n|=>|\bdef |\bimport |\bexport ")
 MAIL = re.compile(r"[\w.+-]+@[\w-]+(\.[\w-]+)*\.[A-Za-z]{2,}\.?")
 NAME = re.compile(r"[A-Za-z]+([_.-]+[A-Za-z]+)*[.]?")
-PHRASE_WORDS = 24
+KEY_START, KEY_END = "-----BEGIN", "-----END"
 
 
 def _shape(token: str) -> list[str]:
@@ -67,12 +69,18 @@ def _features(tokens: list[str], in_code: bool) -> list[list[str]]:
     """What the field sees of each token: its shape, what announces it, its neighbours and its file."""
     bodies = [token.lstrip() for token in tokens]
     found: list[list[str]] = []
-    # The kind of the last cue, how it leads on to a value, the open quote, and how many tokens the value has so far
+    # The kind of the last cue, how it leads on to a value, the open quote, and how many tokens the value has so far.
+    # A private key counts as quoted by its first and last line.
     cue, lead, quote, place = "", "", "", 0
     for i, body in enumerate(bodies):
         spaced = len(tokens[i]) > len(body)
-        if spaced and not quote and "\n" in tokens[i]:
-            cue = ""
+        lines = tokens[i].count("\n") if spaced else 0
+        if quote == KEY_END and (body == KEY_END or not lines) or lines > (1 if quote else 0) and quote != KEY_END:
+            cue = quote = ""
+        if body.endswith("-----") and {KEY_START, "PRIVATE"} <= set(bodies[max(0, i - 5):i]):
+            cue, lead, quote, place = "block", "quoted", KEY_END, 0
+            found.append(["cue"])
+            continue
         if body in BREAKS:
             found.append([f"break {bool(quote) and body != quote}", f"first {not place}"])
             if quote:
@@ -86,6 +94,8 @@ def _features(tokens: list[str], in_code: bool) -> list[list[str]]:
             else:
                 cue = ""
             continue
+        if i > 1 and bodies[i - 1] == ":" and re.fullmatch("//[^/]*", bodies[i - 2]) and "@" in body.partition("/")[0]:
+            cue, lead, place = "address", "set", 0
         is_value = quote or cue and lead == "set" and not place and not body.endswith("=")
         announced = None if is_value or not CUE_WORD.fullmatch(body) else CUE.search(body)
         if announced:
@@ -108,7 +118,7 @@ def _features(tokens: list[str], in_code: bool) -> list[list[str]]:
             names.append(f"next {bodies[i + 1].lower() if i + 1 < len(bodies) else 'end'}")
         found.append(names)
         place += 1
-        if not quote and (body.endswith(".") or place > PHRASE_WORDS):
+        if not quote and (body.endswith(".") or cue == "address"):
             cue = ""
     return found
 
@@ -209,8 +219,11 @@ def training_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]
              lambda: "-".join(word() for _ in range(draw.randint(3, 5))))
     short_places = ("pwd: {}", "password: {}", "password = \"{}\"", "passwd={}", "secret: '{}'", "passcode: {}",
                     "\"password\": \"{}\"", "db_pwd={}", "credentials: {}", "<password>{}</password>")
-    phrase = lambda: " ".join(word() for _ in range(draw.randint(3, 12)))
+    phrase = lambda: " ".join(word() for _ in range(draw.choice((3, 4, 5, 6, 8, 12, 24))))
     phrase_places = ("passphrase: {}\n", "mnemonic = {}\n", "password: \"{}\"", "passphrase '{}'", "secret = '{}'", "passphrase: {}.")
+    login_places = ("postgres://admin:{}@db.example.com/shop", "https://deploy:{}@example.org", "amqp://guest:{}@10.0.0.7:5672")
+    block = lambda: "\n".join([*(pick(mixed + "+/", 64, 64) for _ in range(draw.randint(1, 3))), pick(mixed, 3, 40) + "=" * draw.randint(0, 2)])
+    block_places = tuple(f"-----BEGIN {kind}PRIVATE KEY-----\n{{}}\n-----END {kind}PRIVATE KEY-----\n" for kind in ("", "RSA ", "EC "))
     harmless = (
         lambda: f"{draw.choice(words)}-{draw.randint(1, 99)}.{draw.choice(words)}.example.com",
         lambda: f"img_{draw.randint(2000, 2030)}{draw.randint(1000, 9999)}.jpeg",
@@ -240,7 +253,9 @@ def training_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]
     for _ in range(n):
         is_secret, in_code = draw.random() < 0.5, draw.random() < 0.5
         values, places = draw.choice(
-            ((keys, key_places), (short, quoted if in_code else short_places), ((phrase,), phrase_places)) if is_secret else
+            ((keys, key_places), (keys, key_places), (short, quoted if in_code else short_places),
+             (short, quoted if in_code else short_places), ((phrase,), phrase_places), ((phrase,), phrase_places),
+             (short[:5], login_places), ((block,), block_places)) if is_secret else
             ((harmless, plain_places), (harmless, plain_places), (names, name_places) if in_code else (talk, talk_places)))
         value, line = draw.choice(values)(), draw.choice(places)
         around = [" ".join(draw.choices(words, k=draw.randint(0, 4))) for _ in range(2)]
@@ -252,7 +267,7 @@ def training_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]
     return examples
 
 
-def train_field(n: int = 1500, seed: int = 1) -> SecretField:
+def train_field(n: int = 2500, seed: int = 1) -> SecretField:
     """A field learned from ``n`` made-up lines."""
     return SecretField().learn(training_lines(n, seed))
 
@@ -265,23 +280,40 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def _next_space(text: str, place: int) -> int:
+    """The first white space from ``place`` on, so that no token is cut; the end if there is none."""
+    space = SPACE.search(text, place)
+    return space.start() if space else len(text)
+
+
 def field_spans(text: str, field: SecretField) -> list[tuple[int, int, str]]:
     """(start, end, ``model``) of what the field tags as secrets in the whole text."""
     stretches: list[list[int]] = []
-    for m in sorted([*CUE.finditer(text), *SHAPE.finditer(text)], key=lambda m: m.start()):
+    logins = {m.start(1): m.end(1) for m in LOGIN.finditer(text)}
+    for m in sorted([*CUE.finditer(text), *SHAPE.finditer(text), *LOGIN.finditer(text)], key=lambda m: m.start()):
         if not stretches or m.start() - CONTEXT_CHARS > stretches[-1][1]:
             stretches.append([max(0, m.start() - CONTEXT_CHARS), 0])
         if m.end() + CONTEXT_CHARS > stretches[-1][1]:
-            space = SPACE.search(text, m.end() + CONTEXT_CHARS)  # no token is cut
-            stretches[-1][1] = space.start() if space else len(text)
+            stretches[-1][1] = _next_space(text, m.end() + CONTEXT_CHARS)
     in_code = bool(stretches) and CODE_MARK.search(text) is not None
-    found = []
-    for low, high in stretches:
-        tokens = list(TOKEN.finditer(text, low, high))
+    found, following = [], 0
+    while following < len(stretches):
+        low, high = stretches[following]
+        following += 1
+        while True:
+            tokens = list(TOKEN.finditer(text, low, high))
+            tags = field.decode([m[0] for m in tokens], in_code)
+            if tags[-1] == OUTSIDE or high == len(text):
+                break
+            # A secret goes on here: read twice as far, with the stretches that this reaches
+            high = _next_space(text, 2 * high - low)
+            while following < len(stretches) and stretches[following][0] < high:
+                high = max(high, stretches[following][1])
+                following += 1
         span = None
-        for m, tag in zip(tokens, field.decode([m[0] for m in tokens], in_code)):
+        for m, tag in zip(tokens, tags):
             if tag == BEGIN:
-                span = [m.start(1), m.end(), "model"]
+                span = [m.start(1), logins.get(m.start(1), m.end()), "model"]
                 found.append(span)
             elif tag == INSIDE and span:
                 span[1] = m.end()
@@ -323,7 +355,7 @@ def scan_documents(docs: DataFrame, field: SecretField) -> DataFrame:
 
     Columns: doc_id; n_assign, n_access, n_hex, the pattern spans by kind;
     base_sha256, a digest of them; spans, all spans as ``kind:start:end`` in
-    code points. A null text counts as empty.
+    code points. A null text counts as empty; an empty table gives no rows.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -339,8 +371,10 @@ def scan_documents(docs: DataFrame, field: SecretField) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    # Ids travel as text: pandas would round large ones next to a null.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        scan, "doc_id string, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def mask_documents(docs: DataFrame, field: SecretField) -> DataFrame:

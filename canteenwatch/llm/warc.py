@@ -46,8 +46,9 @@ def plan_records(pages: DataFrame) -> DataFrame:
     """
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn(
-        "digest", F.when(F.length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")))
-    shared = (records.filter("digest is not null").groupBy("digest")
+        # Short payloads are never shared; their page's id, as a key of its own, spreads them over the tasks.
+        "digest", F.when(F.length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")).otherwise(F.col("page_id").cast("string")))
+    shared = (records.filter(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     revisit = F.col("kept_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept_id"))
     return records.join(shared, "digest", "left").select(
@@ -55,12 +56,12 @@ def plan_records(pages: DataFrame) -> DataFrame:
         F.when(revisit, F.col("kept_id")).alias("refers_to"))
 
 
-def _record_name(page_id: int | None) -> str:
+def _record_name(page_id: int | str | None) -> str:
     return f"<urn:page:{'none' if page_id is None else page_id}>"
 
 
-def render_record(page_id: int | None, url: str | None, payload: bytes, record_type: str,
-                  refers_to: int | None) -> bytes:
+def render_record(page_id: int | str | None, url: str | None, payload: bytes, record_type: str,
+                  refers_to: int | str | None) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, not the payload."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
@@ -141,8 +142,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             for row in batch.itertuples(index=False):
-                waiting.append(render_record(None if pd.isna(row.page_id) else int(row.page_id), row.url, row.payload,
-                                             row.record_type, None if pd.isna(row.refers_to) else int(row.refers_to)))
+                waiting.append(render_record(row.page_id, row.url, row.payload, row.record_type, row.refers_to))
                 size += len(waiting[-1])
                 if size >= ARCHIVE_BYTES:
                     yield close()
@@ -150,12 +150,14 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         if waiting:
             yield close()
 
-    return records.mapInPandas(write, "name string, n_records long")
+    # Ids travel as text: pandas would round large ones next to a null.
+    ids = {name: F.col(name).cast("string") for name in ("page_id", "refers_to")}
+    return records.withColumns(ids).mapInPandas(write, "name string, n_records long")
 
 
-def _page_id(name: str | None) -> int | None:
+def _page_id(name: str | None) -> str | None:
     digits = re.search(r"(-?\d+)>$", name or "")
-    return int(digits[1]) if digits else None
+    return digits[1] if digits else None
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,12 +181,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append((_page_id(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), length,
                                  digest.hex(), fields["WARC-Type"], _page_id(fields.get("WARC-Refers-To")),
                                  payload if whole else None))
-                frame = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest",
-                                                    "record_type", "refers_to", "payload"])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest",
+                                                  "record_type", "refers_to", "payload"])
 
     files = spark.read.schema("path string, modificationTime timestamp, length long, content binary").format(
         "binaryFile").option("pathGlobFilter", "pages-*.warc.zst").load(folder)
-    return files.select("content").mapInPandas(read, "page_id long, url string, payload_bytes long, "
-                                               "payload_digest string, record_type string, refers_to long, "
-                                               "payload binary")
+    found = files.select("content").mapInPandas(read, "page_id string, url string, payload_bytes long, "
+                                                "payload_digest string, record_type string, refers_to string, "
+                                                "payload binary")
+    return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})

@@ -21,6 +21,18 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.record_type == "revisit"} == {1: ("revisit", 2)}
 
 
+def test_archives_keep_large_ids(spark, tmp_path):
+    # Made-up pages: one payload under two ids that a floating-point number cannot hold, and a page without an id
+    first = 2**60 + 1
+    table = spark.createDataFrame([(first, None, "x" * 2000), (first + 2, None, "x" * 2000), (None, None, "y")],
+                                  "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archives"
+    assert warc.write_archives(warc.plan_records(table), folder).collect()
+    assert {(r.page_id, r.refers_to) for r in warc.read_archives(spark, folder).collect()} == {
+        (first, first + 2), (first + 2, None), (None, None)}
+    assert warc.write_archives(warc.plan_records(table.limit(0)), folder + "_none").count() == 0
+
+
 def test_shards_are_contiguous_and_even(spark):
     rows = [(i // 2, "é" * (i % 50) if i % 9 else None) for i in range(1000)]
     found = shards.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
