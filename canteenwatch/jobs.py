@@ -668,6 +668,8 @@ def _kpi_stream(spark, base_dir, domain, dt, lateness_hours, work_dir, trigger_i
 CHECK_ROW_COLUMNS = ["biz_date", "id", "schId", "staffNum", "checkNum", "noPassNum", "execRate", "passRate"]
 SAMPLE_ROW_COLUMNS = ["biz_date", "schId", "schName", "sampleNum", "getCnt", "standardRate"]
 DELIVERY_ROW_COLUMNS = ["biz_date", "schId", "schName", "executeRate", "qualifiedRate", "notStandardRate"]
+SCORECARD_COLUMNS = ["biz_date", "school_id", "school_name", "checkNum", "execRate", "passRate", "getCnt", "standardRate",
+                     "executeRate", "qualifiedRate", "notStandardRate"]
 
 
 def check_kpi_stream(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
@@ -751,6 +753,16 @@ def dashboard_message_stream(spark: SparkSession, base_dir: str, dt: str = DEFAU
     return union_all(standing)
 
 
+def scorecard_stream_live_dimensions(spark: SparkSession, base_dir: str, lateness_hours: float = 48.0,
+                                     district: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """School scorecard from streams, every day under the snapshot of the day before it."""
+    from canteenwatch.streaming import scorecard
+    t = Tables(spark, base_dir)
+    publisher = scorecard.run_scorecard_stream(spark, _stream_sources(t, scorecard.DOMAINS), t,
+                                               _out(spark, work_dir, "scorecard_stream"), lateness_hours, district)
+    return publisher.scorecard().select(*SCORECARD_COLUMNS)
+
+
 def early_partial_results(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_DT,
                           work_dir: str | None = None, interval: str = "3 seconds", slices: int = 2) -> DataFrame:
     """Replay all fact topics in arrival order and publish what is known of each day every ``interval``.

@@ -64,7 +64,8 @@ def _check_versions(fn):
     return build
 
 
-def _check_facts(store: FactStore, days) -> DataFrame | None:
+def stored_checks(store: FactStore, days) -> DataFrame | None:
+    """The check facts of ``days``, or None when no check is stored for them."""
     parts = []
     for topic, flag in (("normal_check_cdc", "1"), ("abnormal_check_cdc", "2")):
         v = store.versions(topic, days)
@@ -86,7 +87,7 @@ def _check_facts(store: FactStore, days) -> DataFrame | None:
 
 
 def _check_compute(store, days, dims):
-    facts = _check_facts(store, days)
+    facts = stored_checks(store, days)
     if facts is None:
         return None
     org = dims.canteen_org()
@@ -108,11 +109,16 @@ def sample_stream_versions(records: DataFrame) -> DataFrame:
     return facts.select(*samples.SAMPLE_FACT_COLUMNS, "timestamp", F.col("modify_date").alias("event_ts")).distinct()
 
 
-def _sample_compute(store, days, dims):
+def stored_samples(store: FactStore, days) -> DataFrame | None:
+    """The sample facts of ``days``, or None when there are none."""
     v = store.versions("sample_cdc", days)
-    if v is None:
+    return None if v is None else v.select(*samples.SAMPLE_FACT_COLUMNS).distinct()
+
+
+def _sample_compute(store, days, dims):
+    facts = stored_samples(store, days)
+    if facts is None:
         return None
-    facts = v.select(*samples.SAMPLE_FACT_COLUMNS).distinct()
     staff_org = dims.staff_org()
     school_rows = samples.sample_by_school(facts, staff_org)
     return samples.sample_summary(facts, staff_org), school_rows, school_rows
@@ -123,7 +129,8 @@ SAMPLES = Domain("sample", ["sample_cdc"], "schId", {"sample_cdc": sample_stream
 
 # -------------------------------------------------------------- deliveries
 
-def _delivery_compute(store, days, dims):
+def stored_deliveries(store: FactStore, days) -> tuple[DataFrame, DataFrame] | None:
+    """The delivery headers and lines of ``days``, or None when there is no header."""
     headers = store.versions("delivery_cdc", days)
     lines = store.versions("delivery_line_cdc", days)
     if headers is None:
@@ -134,7 +141,14 @@ def _delivery_compute(store, days, dims):
                                                 "valid_result string, valid_quantity string, "
                                                 "distribution_quantity string, event_ts timestamp, biz_date date, "
                                                 "event_time_local string")
-    lines = lines.select(*deliveries.LINE_COLUMNS, "event_ts", "biz_date", "event_time_local").distinct()
+    return headers, lines.select(*deliveries.LINE_COLUMNS, "event_ts", "biz_date", "event_time_local").distinct()
+
+
+def _delivery_compute(store, days, dims):
+    facts = stored_deliveries(store, days)
+    if facts is None:
+        return None
+    headers, lines = facts
     org = dims.canteen_org()
     school_rows = deliveries.delivery_by_school(headers, lines, org)
     return deliveries.delivery_summary(headers, lines, org), school_rows, school_rows
