@@ -20,7 +20,7 @@ from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, dashboards, deliveries, dimension_log, dimensions, followup, history, \
     messages, quality, samples, state
 from canteenwatch.session import run_dir
-from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days, write_slices
+from canteenwatch.sinks.tables import KeyedTable, append_messages, overwrite_days, replace_days, write_slices
 from canteenwatch.sources.cdc import TOPIC_FIELDS
 from canteenwatch.sources.tables import SNAPSHOTS, TOPICS, Tables
 
@@ -578,7 +578,8 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
     Each raw topic is parsed once into a stored fact table partitioned by
     ``biz_date``, and the dimensions are stored once; every output is then
     computed from those tables.  Outputs are partitioned by ``biz_date`` and
-    overwritten only for the days recomputed.  Returns, per domain and day,
+    replaced only from the first to the last day of the domain's facts; a day
+    among them that no longer has rows becomes empty.  Returns, per domain and day,
     the published school rows and whether a summary row exists, read back
     from the stored tables.
     """
@@ -586,17 +587,15 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
     t = Tables(spark, base_dir)
     dims = Dimensions(t, dt, district)
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        return overwrite_days(df, f"{out}/{name}")
-
     # Dimensions are small next to the facts and each is read by several outputs: cache them.
     org, headcount = dims.canteen_org().persist(), dims.headcount().persist()
     school_staff, staff_org = dims.school_headcount().persist(), dims.staff_org().persist()
     normal, abnormal = _check_topics(t)
-    check_facts = stored(checks.check_kpi_facts(normal, abnormal), "facts/check")
-    sample_facts = stored(samples.sample_facts(t.topic("sample_cdc")), "facts/sample")
-    headers = stored(deliveries.delivery_etl(t.topic("delivery_cdc")), "facts/delivery")
-    lines = stored(deliveries.delivery_line_clean(t.topic("delivery_line_cdc")), "facts/delivery_line")
+    spans = {}
+    check_facts, spans["check"] = replace_days(checks.check_kpi_facts(normal, abnormal), f"{out}/facts/check")
+    sample_facts, spans["sample"] = replace_days(samples.sample_facts(t.topic("sample_cdc")), f"{out}/facts/sample")
+    headers, spans["delivery"] = replace_days(deliveries.delivery_etl(t.topic("delivery_cdc")), f"{out}/facts/delivery")
+    lines, _ = replace_days(deliveries.delivery_line_clean(t.topic("delivery_line_cdc")), f"{out}/facts/delivery_line")
 
     results = {
         "check": (checks.check_summary(check_facts, headcount, org),
@@ -607,10 +606,11 @@ def kpi_backfill(spark: SparkSession, base_dir: str, dt: str = DEFAULT_SNAPSHOT_
     }
     stored_summary, stored_schools = {}, {}
     for domain, (summary, schools) in results.items():
-        stored_summary[domain] = stored(summary, f"{domain}/summary")
-        stored_schools[domain] = stored(schools, f"{domain}/by_school")
+        span = spans[domain]
+        stored_summary[domain], _ = replace_days(summary, f"{out}/{domain}/summary", span)
+        stored_schools[domain], _ = replace_days(schools, f"{out}/{domain}/by_school", span)
         # The board is built from the stored school rows, not recomputed from the facts.
-        stored(BOARD_BUILDERS[domain](stored_schools[domain]), f"{domain}/board")
+        replace_days(BOARD_BUILDERS[domain](stored_schools[domain]), f"{out}/{domain}/board", span)
     for df in (org, headcount, school_staff, staff_org):
         df.unpersist()
     return dashboards.backfill_counts(stored_summary, stored_schools)

@@ -8,8 +8,11 @@ as numbered versions, so a merge never overwrites the version it reads.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canteenwatch.operators.latest import latest_by_key
 
@@ -49,6 +52,31 @@ def overwrite_days(df: DataFrame, path: str, partition_cols=("biz_date",)) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, span: tuple[date, date] | None = None) -> tuple[DataFrame, tuple[date, date] | None]:
+    """Write ``df`` by ``biz_date`` in place of all stored days of ``span``, days that now have no rows included.
+
+    ``span`` (first and last day) defaults to that of ``df``; days beyond it
+    are kept. Returns the whole table as stored, and the span, None if there was no row to tell it.
+    """
+    spark = df.sparkSession
+
+    def day_files() -> dict[date, set[str]]:
+        names = [name for name in list_children(spark, path) if name.startswith("biz_date=") and "__HIVE" not in name]
+        return {date.fromisoformat(name.split("=")[1]): set(list_children(spark, f"{path}/{name}")) for name in names}
+
+    before = day_files()
+    table = overwrite_days(df, path)
+    # Every write names its files anew, so a day with the same files got no rows.
+    written = [day for day, files in day_files().items() if files != before.get(day)]
+    if span is None and written:
+        span = min(written), max(written)
+    lost = [day for day in before if span and span[0] <= day <= span[1] and day not in written]
+    nothing = spark.createDataFrame([], T.StructType([field for field in df.schema.fields if field.name != "biz_date"]))
+    for day in lost:
+        nothing.write.mode("overwrite").parquet(f"{path}/biz_date={day}")
+    return (spark.read.schema(df.schema).parquet(path) if lost else table), span
+
+
 def append_messages(df: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Append ``key, value`` messages to a topic folder.
 

@@ -1,7 +1,9 @@
 """Reruns of the table writers over small made-up rows."""
 
+import datetime as dt
+
 from canteenwatch import jobs
-from canteenwatch.sinks.tables import KeyedTable, overwrite_days
+from canteenwatch.sinks.tables import KeyedTable, overwrite_days, replace_days
 
 
 def test_replayed_batch_does_not_bring_back_deleted_keys(spark, scratch):
@@ -25,3 +27,21 @@ def test_output_without_rows_reads_back_empty(spark, scratch):
 def test_backfill_of_an_unknown_district_is_complete(spark, data_root, scratch):
     counts = jobs.kpi_backfill(spark, f"{data_root}/sf0.001", district="no such district", out_dir=scratch)
     assert counts.where("domain = 'check'").agg({"schools": "sum"}).first()[0] in (None, 0)
+
+
+def test_a_recomputed_day_without_rows_becomes_empty(spark, scratch):
+    def rows(*found):
+        return spark.createDataFrame([(dt.date(2025, 4, day), value) for day, value in found], "biz_date date, value string")
+
+    def content(table):
+        return sorted((row.biz_date.day, row.value) for row in table.collect())
+
+    path = f"{scratch}/days"
+    replace_days(rows((1, "a"), (2, "b"), (3, "c"), (4, "d")), path)
+    table, span = replace_days(rows((2, "B"), (4, "D")), path)
+    assert content(table) == [(1, "a"), (2, "B"), (4, "D")] and span == (dt.date(2025, 4, 2), dt.date(2025, 4, 4))
+    table, _ = replace_days(rows((2, "x")), path, span)
+    assert content(table) == [(1, "a"), (2, "x")]
+    assert content(replace_days(rows(), path, span)[0]) == [(1, "a")]
+    assert content(replace_days(rows(), path)[0]) == [(1, "a")]
+    assert replace_days(rows(), f"{scratch}/none")[1] is None
