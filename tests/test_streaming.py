@@ -141,5 +141,5 @@ def test_check_that_moves_to_another_day_counts_once(spark, scratch):
         touched.append(sorted({*days, *store.note_moves("normal_check_cdc", number, days)}))
     first, second = dt.date(2025, 4, 10), dt.date(2025, 4, 11)
     assert touched == [[first], [first, second], [first]]
-    counted = [sorted(r.id for r in kpi_stream._check_facts(store, [day]).collect()) for day in (first, second)]
+    counted = [sorted(r.id for r in kpi_stream.stored_checks(store, [day]).collect()) for day in (first, second)]
     assert counted == [["b", "c"], ["a"]]
