@@ -768,26 +768,22 @@ def early_partial_results(spark: SparkSession, base_dir: str, dt: str = DEFAULT_
     """Replay all fact topics in arrival order and publish what is known of each day every ``interval``.
 
     The topics are dealt into ``slices`` parts by record time, so days that are open at
-    a cut have partial summaries first. Returns every published summary: ``domain,
-    biz_date, topic, batch, payload``.
+    a cut have partial results first. Returns every result: ``domain, biz_date,
+    school_id`` (empty for the district), ``batch, payload``.
     """
-    from canteenwatch.streaming import kpi_stream
+    from canteenwatch.streaming import early
     t = Tables(spark, base_dir)
     work = _out(spark, work_dir, "early_partial_results")
     published = []
-    for domain in (kpi_stream.CHECKS, kpi_stream.SAMPLES, kpi_stream.DELIVERIES):
+    for domain in early.DOMAINS:
         sources = {topic: f"{work}/replayed/{topic}" for topic in domain.topics}
         for topic, folder in sources.items():
             write_slices(t.topic(topic), folder, slices)
-        publisher = kpi_stream.run_kpi_stream(spark, domain, sources, Dimensions(t, dt), f"{work}/{domain.name}", 48.0,
-                                              interval, max_files_per_trigger=1)
+        results, query = early.start_early_results(spark, domain, sources, Dimensions(t, dt), f"{work}/{domain.name}",
+                                                   interval, max_files_per_trigger=1)
         try:
-            for query in publisher.queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
         finally:
-            for query in publisher.queries:
-                query.stop()
-        payload = dashboards.json_payload({name: F.col(name) for name in dashboards.SUMMARY_FIELDS[domain.name]})
-        published.append(publisher.summary_versions().select(
-            F.lit(domain.name).alias("domain"), "biz_date", "topic", "batch", payload.alias("payload")))
+            query.stop()
+        published.append(results.versions())
     return union_all(published)

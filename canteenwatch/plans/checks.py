@@ -164,7 +164,8 @@ def _district_staff(headcount_df: DataFrame) -> DataFrame:
     return headcount_df.agg(F.sum("staff_num").cast("bigint").alias("staffNum"))
 
 
-def _summary_rates(daily: DataFrame, headcount_df: DataFrame, keys) -> DataFrame:
+def summary_rates(daily: DataFrame, headcount_df: DataFrame, keys) -> DataFrame:
+    """The headline of each of ``keys`` from its people ``checked`` and ``passed``."""
     out = daily.crossJoin(F.broadcast(_district_staff(headcount_df)))
     out = out.select(*keys, "staffNum", F.col("checked").cast("bigint").alias("checkNum"),
                      pct(F.col("checked"), F.coalesce(F.col("staffNum"), F.lit(1))).alias("execRate"),
@@ -180,14 +181,14 @@ def check_summary(facts: DataFrame, headcount_df: DataFrame, org: DataFrame) ->
     school included; a day with a rate above 100 is withheld.
     """
     daily = _counts(_in_scope(staff_day(facts), org), ["biz_date"])
-    return _summary_rates(daily, headcount_df, ["biz_date"])
+    return summary_rates(daily, headcount_df, ["biz_date"])
 
 
 def check_summary_since_start(facts: DataFrame, headcount_df: DataFrame, org: DataFrame) -> DataFrame:
     """The district headline over the whole span, with no daily reset."""
     scoped = _in_scope(staff_day(facts, by_day=False), org)
     total = _counts(scoped, []).where(F.col("checked") > 0)
-    return _summary_rates(total, headcount_df, [])
+    return summary_rates(total, headcount_df, [])
 
 
 def school_name_map(org: DataFrame) -> DataFrame:
@@ -202,11 +203,17 @@ def check_by_school_all(facts: DataFrame, org: DataFrame, school_staff: DataFram
     ``biz_date, id, schId, staffNum, checkNum, noPassNum, execRate, passRate``;
     a person checked at canteens of two schools counts at both.
     """
-    counts = _counts(_in_scope(staff_day(facts), org), ["biz_date", "organ_no"]).where(F.col("checked") > 0)
-    out = counts.join(school_staff, "organ_no", "left").join(school_name_map(org), "organ_no", "left")
+    counts = _counts(_in_scope(staff_day(facts), org), ["biz_date", "organ_no"])
+    return school_rates(counts, org, school_staff, ["biz_date"])
+
+
+def school_rates(counts: DataFrame, org: DataFrame, school_staff: DataFrame, keys) -> DataFrame:
+    """School rows from the people ``checked`` and ``passed`` at each ``organ_no`` and ``keys``."""
+    out = (counts.where(F.col("checked") > 0).join(school_staff, "organ_no", "left")
+           .join(school_name_map(org), "organ_no", "left"))
     passed = F.col("passed")
     return out.select(
-        "biz_date", F.col("organ_no").alias("id"), F.col("organ_name").alias("schId"),
+        *keys, F.col("organ_no").alias("id"), F.col("organ_name").alias("schId"),
         F.col("staff_num").cast("bigint").alias("staffNum"), F.col("checked").cast("bigint").alias("checkNum"),
         (F.col("checked") - passed).cast("bigint").alias("noPassNum"),
         pct(F.col("checked"), F.col("staff_num")).alias("execRate"),

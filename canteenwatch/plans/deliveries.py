@@ -24,23 +24,23 @@ LINE_COLUMNS = ["id", "distribution_id", "distribution_sku_name", "valid_result"
                 "distribution_quantity"]
 
 
-def _stamped(changes: DataFrame, columns) -> DataFrame:
+def stamped_updates(changes: DataFrame, columns) -> DataFrame:
+    """Updates with their record time, business day and local time text; repeated records stay."""
     kept = upserts(changes, ["u"])
     ts = F.col("timestamp")
-    return (kept.select(*[F.col(f"after.{c}").alias(c) for c in columns], ts.alias("event_ts"),
-                        business_date(ts).alias("biz_date"), local_text(ts).alias("event_time_local"))
-            .distinct())
+    return kept.select(*[F.col(f"after.{c}").alias(c) for c in columns], ts.alias("event_ts"),
+                       business_date(ts).alias("biz_date"), local_text(ts).alias("event_time_local"))
 
 
 def delivery_etl(records: DataFrame) -> DataFrame:
     """Distinct header updates stamped with record time, business day and local time text."""
-    return _stamped(parse_changes(records, "delivery_cdc"), HEADER_COLUMNS)
+    return stamped_updates(parse_changes(records, "delivery_cdc"), HEADER_COLUMNS).distinct()
 
 
 def delivery_line_clean(records: DataFrame, keep_quantity: bool = False) -> DataFrame:
     """Distinct line updates (inspection results) stamped like headers."""
     cols = LINE_COLUMNS + (["quantity"] if keep_quantity else [])
-    return _stamped(parse_changes(records, "delivery_line_cdc"), cols)
+    return stamped_updates(parse_changes(records, "delivery_line_cdc"), cols).distinct()
 
 
 def deleted_deliveries(records: DataFrame) -> DataFrame:
@@ -108,10 +108,15 @@ def _rates(header_counts: DataFrame, goods: DataFrame, keys, all_short_as_zero:
         F.sum(F.col("passed").cast("bigint")).alias("passed"),
         F.sum(F.col("full").cast("bigint")).alias("full"))
     out = header_counts.join(goods_counts, list(keys), "left").fillna(0, ["inspected", "passed", "full"])
+    return rates(out, keys, all_short_as_zero)
+
+
+def rates(counts: DataFrame, keys, all_short_as_zero: bool = False) -> DataFrame:
+    """The rates of each of ``keys`` from deliveries ``started`` and ``accepted`` and goods ``inspected``, ``passed``, ``full``."""
     short_rate = F.coalesce(pct(F.col("passed") - F.col("full"), F.col("passed")), F.lit(0.0))
     if all_short_as_zero:
         short_rate = F.when(F.col("full") == 0, F.lit(0.0)).otherwise(short_rate)
-    return out.select(*keys, "started",
+    return counts.select(*keys, "started",
                       F.coalesce(pct(F.col("accepted"), F.col("started")), F.lit(0.0)).alias("executeRate"),
                       F.coalesce(pct(F.col("passed"), F.col("inspected")), F.lit(0.0)).alias("qualifiedRate"),
                       short_rate.alias("notStandardRate"))
@@ -120,7 +125,8 @@ def _rates(header_counts: DataFrame, goods: DataFrame, keys, all_short_as_zero:
 RATE_COLUMNS = ["executeRate", "qualifiedRate", "notStandardRate"]
 
 
-def _plausible() -> Column:
+def is_plausible() -> Column:
+    """Whether every rate lies between 0 and 100."""
     ok = F.lit(True)
     for c in RATE_COLUMNS:
         ok = ok & F.col(c).between(0, 100)
@@ -132,7 +138,7 @@ def delivery_summary(headers: DataFrame, lines: DataFrame, org: DataFrame, compa
     """District delivery headline per day: ``biz_date, executeRate, qualifiedRate, notStandardRate``."""
     full = numeric_full() if compare == "numeric" else text_full()
     header_counts, goods = goods_by_group(headers, lines, org, ["biz_date"], full, exclude)
-    return _rates(header_counts, goods, ["biz_date"], False).where(_plausible()).select("biz_date", *RATE_COLUMNS)
+    return _rates(header_counts, goods, ["biz_date"], False).where(is_plausible()).select("biz_date", *RATE_COLUMNS)
 
 
 def school_name_map(org: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def delivery_by_school(headers: DataFrame, lines: DataFrame, org: DataFrame, com
     full = numeric_full() if compare == "numeric" else text_full()
     header_counts, goods = goods_by_group(headers, lines, org, ["biz_date", "organ_no"], full)
     rows = (_rates(header_counts, goods, ["biz_date", "organ_no"], all_short_as_zero)
-            .where((F.col("started") > 0) & _plausible())
+            .where((F.col("started") > 0) & is_plausible())
             .join(school_name_map(org), "organ_no", "left"))
     return rows.select("biz_date", F.col("organ_no").alias("schId"), "schName", *RATE_COLUMNS)
 

@@ -51,7 +51,8 @@ def sample_facts(records: DataFrame) -> DataFrame:
             .select(*SAMPLE_FACT_COLUMNS).distinct())
 
 
-def _compliant():
+def is_compliant() -> Column:
+    """Whether a sample was kept for the required time."""
     return F.col("end_date") >= F.col("start_date") + F.make_dt_interval(hours=F.lit(RETENTION_HOURS))
 
 
@@ -67,7 +68,7 @@ def _sample_counts(scoped: DataFrame, keys) -> DataFrame:
     """
     keys = list(keys)
     triples = (scoped.groupBy(*keys, "id", "servings", "person_id")
-               .agg(F.max(F.coalesce(_compliant(), F.lit(False))).alias("ok")))
+               .agg(F.max(F.coalesce(is_compliant(), F.lit(False))).alias("ok")))
     per_sample = triples.groupBy(*keys, "id").agg(F.sum("servings").alias("servings"), F.max("ok").alias("ok"))
     return per_sample.groupBy(*keys).agg(
         F.sum("servings").cast("bigint").alias("sampleNum"),
@@ -77,8 +78,12 @@ def _sample_counts(scoped: DataFrame, keys) -> DataFrame:
 
 def sample_summary(facts: DataFrame, staff_org: DataFrame) -> DataFrame:
     """District sample headline per day: ``biz_date, sampleNum, getCnt, standardRate``."""
-    counts = _sample_counts(_scoped(facts, staff_org), ["biz_date"])
-    out = counts.select("biz_date", "sampleNum", F.col("getCnt").cast("bigint"),
+    return summary_rates(_sample_counts(_scoped(facts, staff_org), ["biz_date"]), ["biz_date"])
+
+
+def summary_rates(counts: DataFrame, keys) -> DataFrame:
+    """The headline of each of ``keys`` from its ``sampleNum``, ``getCnt`` and ``compliant``."""
+    out = counts.select(*keys, "sampleNum", F.col("getCnt").cast("bigint"),
                         pct(F.col("compliant"), F.col("getCnt")).alias("standardRate"))
     return out.where(~F.coalesce(F.col("standardRate") > 100, F.lit(False)))
 
@@ -89,10 +94,14 @@ def school_name_map(staff_org: DataFrame) -> DataFrame:
 
 def sample_by_school_all(facts: DataFrame, staff_org: DataFrame) -> DataFrame:
     """Per-school rows before withholding: ``biz_date, schId, schName, sampleNum, getCnt, standardRate``."""
-    counts = _sample_counts(_scoped(facts, staff_org), ["biz_date", "organ_no"])
+    return school_rates(_sample_counts(_scoped(facts, staff_org), ["biz_date", "organ_no"]), staff_org, ["biz_date"])
+
+
+def school_rates(counts: DataFrame, staff_org: DataFrame, keys) -> DataFrame:
+    """School rows before withholding from the counts of each ``organ_no`` and ``keys``."""
     out = counts.join(school_name_map(staff_org), "organ_no", "left")
     return out.select(
-        "biz_date", F.col("organ_no").alias("schId"), "schName",
+        *keys, F.col("organ_no").alias("schId"), "schName",
         F.coalesce(F.col("sampleNum"), F.lit(0)).cast("bigint").alias("sampleNum"),
         F.col("getCnt").cast("bigint"),
         F.when(F.col("compliant") > 0, pct(F.col("compliant"), F.col("getCnt"))).alias("standardRate"))
@@ -100,7 +109,11 @@ def sample_by_school_all(facts: DataFrame, staff_org: DataFrame) -> DataFrame:
 
 def sample_by_school(facts: DataFrame, staff_org: DataFrame) -> DataFrame:
     """Published per-school rows: a null or above-100 rate is withheld."""
-    rows = sample_by_school_all(facts, staff_org)
+    return published_school_rows(sample_by_school_all(facts, staff_org))
+
+
+def published_school_rows(rows: DataFrame) -> DataFrame:
+    """Withhold rows whose rate is null or above 100."""
     return rows.where(F.col("standardRate").isNotNull() & (F.col("standardRate") <= 100))
 
 
@@ -135,7 +148,7 @@ def sample_retention_detail(facts: DataFrame) -> DataFrame:
     return facts.groupBy("id").agg(
         F.min("biz_date").alias("first_biz_date"),
         F.max(hours_between(F.col("start_date"), F.col("end_date"))).alias("max_hours_kept"),
-        F.coalesce(F.max(_compliant()), F.lit(False)).alias("compliant"))
+        F.coalesce(F.max(is_compliant()), F.lit(False)).alias("compliant"))
 
 
 # ------------------------------------------------------------ sample labels

@@ -349,6 +349,19 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def record_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic's records as a stream; a streaming DataFrame is taken as it is."""
+    if not isinstance(source, str):
+        return source
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, name_filter = stream_location(spark, source)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return reader.parquet(folder)
+
+
 def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str | DataFrame], handler, checkpoint_root: str,
                 trigger_interval: str | None = None, max_files_per_trigger: int | None = None):
     """Start one streaming query per topic feeding ``handler(topic, batch_df, batch_id)``.
@@ -362,15 +375,7 @@ def run_streams(spark: SparkSession, topics: list[str], sources: dict[str, str |
     """
     started = []
     for topic in topics:
-        stream = sources[topic]
-        if isinstance(stream, str):
-            reader = spark.readStream.schema(RECORD_SCHEMA)
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            folder, name_filter = stream_location(spark, stream)
-            if name_filter:
-                reader = reader.option("pathGlobFilter", name_filter)
-            stream = reader.parquet(folder)
+        stream = record_stream(spark, sources[topic], max_files_per_trigger)
         writer = (stream.writeStream
                   .foreachBatch(lambda df, batch_id, topic=topic: handler(topic, df, batch_id))
                   .option("checkpointLocation", f"{checkpoint_root}/{topic}"))
