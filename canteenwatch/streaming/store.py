@@ -21,6 +21,9 @@ from canteenwatch.functions.time import day_end
 from canteenwatch.sinks.tables import list_children
 
 
+# Hash buckets of the index from ids to days
+ID_BUCKETS = 8
+
 # Schemas of the tables written by this process, so that reading them back
 # needs no footer-reading job to infer the schema again.
 _WRITTEN_SCHEMAS: dict[str, T.StructType] = {}
@@ -55,8 +58,14 @@ def read_days(spark: SparkSession, path: str, days: list[date] | None) -> DataFr
 
 
 class FactStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    """Stored facts by topic, day and batch.
+
+    A fact whose id comes again on another day moves there, if the days are at
+    most ``move_days`` apart; further apart, it counts on both.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, move_days: int = 35):
+        self.spark, self.root, self.move_days = spark, root.rstrip("/"), move_days
 
     def _topic_dir(self, topic: str) -> str:
         return f"{self.root}/facts/{topic}"
@@ -83,23 +92,43 @@ class FactStore:
             kept.unpersist()
         return days
 
-    def note_moves(self, topic: str, batch_id: int, days: list[date]) -> list[date]:
-        """Note the versions of this batch's ids that lie on several days; return those days.
+    def _index_ids(self, topic: str, batch_id: int, days: list[date]) -> DataFrame:
+        """Note the days of this batch's ids; return the noted ids and days that may belong to the same ids.
 
-        Only the ids and days of the stored facts are read to find such ids, which are few.
+        The index lies in one folder per week and hash bucket, so only the batch's own
+        buckets are read, and no week further than ``move_days`` from the batch's days.
         """
-        path = self._topic_dir(topic)
-        stored = read_days(self.spark, path, None)
-        ids = read_days(self.spark, path, days).where(F.col("batch") == batch_id).select("id").distinct()
-        spread = (stored.select("id", "biz_date").join(ids, "id", "left_semi").groupBy("id")
-                  .agg(F.min("biz_date").alias("first"), F.max("biz_date").alias("last"))
-                  .where("first < last").select("id").persist())
+        path = f"{self.root}/ids/{topic}"
+        facts = read_days(self.spark, self._topic_dir(topic), days).where(F.col("batch") == batch_id)
+        new = facts.select("id", "biz_date", F.trunc("biz_date", "week").alias("week"), F.pmod(
+            F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket"), F.lit(batch_id).alias("batch")).distinct().persist()
+        try:
+            (new.hint("rebalance", "week", "bucket").write.mode("overwrite").partitionBy("week", "bucket", "batch")
+             .parquet(path))
+            buckets = {f"bucket={row['bucket']}" for row in new.select("bucket").distinct().collect()}
+        finally:
+            new.unpersist()
+        folders = []
+        for week in list_children(self.spark, path):
+            if not week.startswith("week="):
+                continue
+            monday = date.fromisoformat(week.removeprefix("week="))
+            if any(-self.move_days - 6 <= (monday - day).days <= self.move_days for day in days):
+                folders += [f"{path}/{week}/{name}" for name in list_children(self.spark, f"{path}/{week}") if name in buckets]
+        return self.spark.read.schema("id string, biz_date date").option("basePath", path).parquet(*folders)
+
+    def note_moves(self, topic: str, batch_id: int, days: list[date]) -> list[date]:
+        """Note the versions of this batch's ids that lie on several days; return those days."""
+        noted = self._index_ids(topic, batch_id, days)
+        ids = read_days(self.spark, self._topic_dir(topic), days).where(F.col("batch") == batch_id).select("id").distinct()
+        spread = (noted.join(ids, "id", "left_semi").groupBy("id").agg(F.collect_set("biz_date").alias("days"))
+                  .where(F.size("days") > 1).persist())
         try:
-            if spread.isEmpty():
-                return []
-            moved = stored.drop("batch").join(spread, "id", "left_semi")
-            write_day_batches(moved, f"{self.root}/moved/{topic}", batch_id)
-            return [r["biz_date"] for r in moved.select("biz_date").distinct().collect()]
+            moved_days = [row["day"] for row in spread.select(F.explode("days").alias("day")).distinct().collect()]
+            if moved_days:
+                stored = read_days(self.spark, self._topic_dir(topic), moved_days).drop("batch")
+                write_day_batches(stored.join(spread, "id", "left_semi"), f"{self.root}/moved/{topic}", batch_id)
+            return moved_days
         finally:
             spread.unpersist()
 

@@ -143,3 +143,14 @@ def test_check_that_moves_to_another_day_counts_once(spark, scratch):
     assert touched == [[first], [first, second], [first]]
     counted = [sorted(r.id for r in kpi_stream.stored_checks(store, [day]).collect()) for day in (first, second)]
     assert counted == [["b", "c"], ["a"]]
+
+
+def test_ids_are_not_looked_up_beyond_the_days_in_which_checks_move(spark, scratch):
+    store = FactStore(spark, f"{scratch}/work", move_days=10)
+    touched = []
+    for number, (check_id, day) in enumerate([("a", 1), ("b", 12), ("b", 14), ("a", 28)]):
+        signed = dt.datetime(2025, 4, day, 4, tzinfo=dt.timezone.utc)
+        facts = spark.createDataFrame([(check_id, signed, dt.date(2025, 4, day))], "id string, event_ts timestamp, biz_date date")
+        days = store.append("normal_check_cdc", number, facts, 48.0)
+        touched.append(sorted(d.day for d in store.note_moves("normal_check_cdc", number, days)))
+    assert touched == [[], [], [12, 14], []]
