@@ -1,19 +1,24 @@
 """Link near-duplicate vectors by cosine, over small-world graphs.
 
 The vectors are spread over shards. Each shard is indexed by a hierarchical
-navigable small-world graph, and every vector is searched in every shard. Each
-shard audits its searches against a full scan for some of its own vectors and
-widens the beam until enough of their neighbours are found. What a search finds
-is verified by cosine in double precision, and linked vectors are united.
+navigable small-world graph, which is stored, and every vector is searched in
+every shard, by as many tasks as the vectors need. Each shard audits its
+searches against a full scan for some of its own vectors and widens the beam
+until enough of their neighbours are found. What a search finds is verified by
+cosine in double precision, and linked vectors are united.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,10 @@ MIN_COSINE = 0.95
 # A shard holds at most about this many vectors, and there are at least MIN_SHARDS.
 SHARD_VECTORS = 200_000
 MIN_SHARDS = 6
+# A task looks for about this many vectors in one shard.
+SEARCHED_VECTORS = 25_000
+# An index is written in pieces of this size.
+PIECE_BYTES = 16 << 20
 # Neighbours of a vector in each layer, twice as many in the lowest.
 NEIGHBOURS = 12
 BUILD_BEAM = 40
@@ -273,29 +282,44 @@ class ShardIndex:
             [pa.array([row[i] for row in rows], pa.int64()) for i in range(3)], ["u", "v", "n_links"])
 
 
-def _search_shards(min_cosine: float):
-    """For batches sorted by shard, with the shard's own vectors before the queries."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, own, index = None, [], None
-        for batch in batches:
-            shards = batch.column("shard").to_numpy()
-            for value in np.unique(shards):
-                part = batch.filter(pa.array(shards == value))
-                if value != shard:
-                    shard, own, index = value, [], None
-                is_query = part.column("is_query").to_numpy(zero_copy_only=False)
-                mine, asked = part.filter(pa.array(~is_query)), part.filter(pa.array(is_query))
-                if len(mine):
-                    own.append((mine.column("node").to_numpy(), mine.column("copies").to_numpy(),
-                                _units(mine.column("embedding"))))
-                for low in range(0, len(asked), BLOCK):
-                    if not own:
-                        break
-                    index = index or ShardIndex(*(np.concatenate(x) for x in zip(*own)), min_cosine)
-                    block = asked.slice(low, BLOCK)
-                    yield index.answer(block.column("node").to_numpy(), _units(block.column("embedding")))
-
-    return search
+def _parts_by(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut where ``column``, by which they are sorted, changes."""
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            if high > low:
+                yield int(values[low]), batch.slice(low, high - low)
+
+
+def _index_shards(min_cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For vectors sorted by shard: each shard's index, written out in pieces."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in groupby(_parts_by(batches, "shard"), key=itemgetter(0)):
+            own = [(part.column("node").to_numpy(), part.column("copies").to_numpy(), _units(part.column("embedding")))
+                   for _, part in parts]
+            written = memoryview(pickle.dumps(ShardIndex(*(np.concatenate(x) for x in zip(*own)), min_cosine), protocol=5))
+            for piece, low in enumerate(range(0, len(written), PIECE_BYTES)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard], pa.int32()), pa.array([piece], pa.int32()),
+                     pa.array([bytes(written[low:low + PIECE_BYTES])], pa.binary())], ["shard", "piece", "content"])
+
+    return index
+
+
+def _search_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by search, with the pieces of the shard's index before the vectors to look for."""
+    for _, parts in groupby(_parts_by(batches, "search"), key=itemgetter(0)):
+        pieces, index = [], None
+        for _, part in parts:
+            is_piece = part.column("piece").is_valid()
+            pieces += part.filter(is_piece).column("content").to_pylist()
+            asked = part.filter(pc.invert(is_piece))
+            if len(asked) and pieces:
+                index, pieces = pickle.loads(b"".join(pieces)), []
+            for low in range(0, len(asked) if index else 0, BLOCK):
+                block = asked.slice(low, BLOCK)
+                yield index.answer(block.column("node").to_numpy(), _units(block.column("embedding")))
 
 
 def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -318,15 +342,27 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"),
         F.min("vec_id").alias("first_id")), "vectors")
 
-    n_shards = max(MIN_SHARDS, math.ceil(nodes.count() / SHARD_VECTORS))
-    own_shard = F.size("embedding") * n_shards + F.pmod("node", F.lit(n_shards))
-    every_shard = F.explode(F.sequence(F.size("embedding") * n_shards, (F.size("embedding") + 1) * n_shards - 1))
-    rows = nodes.select(own_shard.cast("int").alias("shard"), F.lit(False).alias("is_query"), "node", "copies",
-                        "embedding").unionByName(
-        nodes.select(every_shard.alias("shard"), F.lit(True).alias("is_query"), "node", "copies", "embedding"))
-    found = stored(rows.repartitionById(n_shards, F.pmod("shard", F.lit(n_shards)).cast("int"))
-                   .sortWithinPartitions("shard", "is_query")
-                   .mapInArrow(_search_shards(min_cosine), "u long, v long, n_links long"), "vector_links")
+    n_nodes = nodes.count()
+    n_shards, n_parts = max(MIN_SHARDS, math.ceil(n_nodes / SHARD_VECTORS)), math.ceil(n_nodes / SEARCHED_VECTORS) or 1
+    length = F.size("embedding")
+    own_shard = (length * n_shards + F.pmod("node", F.lit(n_shards))).cast("int")
+    indexes = stored(nodes.select(own_shard.alias("shard"), "node", "copies", "embedding")
+                     .repartitionById(n_shards, F.pmod("shard", F.lit(n_shards)).cast("int")).sortWithinPartitions("shard")
+                     .mapInArrow(_index_shards(min_cosine), "shard int, piece int, content binary"), "vector_indexes")
+
+    # Every part of the vectors is searched in every shard, each time by a task with its own copy of the index
+    search = F.col("shard").cast("long") * n_parts + F.col("part")
+    pieces = indexes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))).select(
+        search.alias("search"), "piece", "content", F.lit(None).cast("long").alias("node"),
+        F.lit(None).cast(nodes.schema["embedding"].dataType).alias("embedding"))
+    asked = nodes.select("node", "embedding", F.pmod(F.xxhash64("node"), F.lit(n_parts)).alias("part"), F.explode(
+        F.sequence(length * n_shards, (length + 1) * n_shards - 1)).alias("shard")).select(
+        search.alias("search"), F.lit(None).cast("int").alias("piece"), F.lit(None).cast("binary").alias("content"),
+        "node", "embedding")
+    n_searches = n_shards * n_parts
+    found = stored(pieces.unionByName(asked).repartitionById(n_searches, F.pmod("search", F.lit(n_searches)).cast("int"))
+                   .sortWithinPartitions("search", F.col("piece").asc_nulls_last())
+                   .mapInArrow(_search_indexes, "u long, v long, n_links long"), "vector_links")
 
     counts = found.groupBy(F.col("u").alias("node")).agg(F.sum("n_links").alias("others"))
     roots = stored(components(found.select("u", "v")), "vector_roots")

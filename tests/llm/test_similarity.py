@@ -73,7 +73,9 @@ def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_linked_vectors_equal_full_scan(spark):
+@pytest.mark.parametrize("searched", [vector_links.SEARCHED_VECTORS, 40])
+def test_linked_vectors_equal_full_scan(spark, monkeypatch, searched):
+    monkeypatch.setattr(vector_links, "SEARCHED_VECTORS", searched)  # 40 give several searches of each shard
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(40, 16))
     vectors = [c + draw.normal(size=16) * s for c in centres for s in (0, 0.1, 0.2, 0.25)]
