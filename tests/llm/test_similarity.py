@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from canteenwatch.llm import vector_links
 from canteenwatch.llm.components import components
 from canteenwatch.llm.shingle_join import COUNT_BITS, distinct_documents, join_keys, similar_documents
 from canteenwatch.llm.vector_links import FIRST_BEAM, ShardIndex, SmallWorld, linked_vectors
