@@ -184,7 +184,8 @@ class EarlyResults:
                 counts = new.unionByName(before.withColumn("changed", F.lit(False)).select(*new.columns))
                 counts = counts.groupBy("biz_date", "school_id").agg(
                     *[F.sum(f).alias(f) for f in figures], F.max("changed").alias("changed"))
-            write_day_batches(counts, self.path, batch_id)
+            # One file a day; stateful streams run without the adaptive step that would see to it
+            write_day_batches(counts.repartition("biz_date"), self.path, batch_id)
         finally:
             new.unpersist()
 
