@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from canteenwatch.operators.latest import latest_by_key
 from canteenwatch.plans import checks, dashboards, deliveries, dimensions, samples
+from canteenwatch.session import measured_broadcasts
 from canteenwatch.sinks.tables import list_children
 from canteenwatch.sources.cdc import RECORD_COLUMNS
 from canteenwatch.sources.tables import Tables
@@ -90,7 +91,7 @@ class ScorecardPublisher:
 
     def process(self, topic: str, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's facts; publish what they change, and the days whose snapshot has come since."""
-        with self._one_at_a_time:
+        with self._one_at_a_time, measured_broadcasts(self.spark):
             domain = DOMAINS[topic]
             versions = domain.versions[topic](batch.select(*RECORD_COLUMNS))
             days = set(self.store.append(topic, batch_id, versions, self.lateness_hours))
@@ -100,7 +101,7 @@ class ScorecardPublisher:
 
     def refresh(self) -> None:
         """Publish the days whose snapshot has come, without waiting for the next batch of facts."""
-        with self._one_at_a_time:
+        with self._one_at_a_time, measured_broadcasts(self.spark):
             self._publish("snapshots", len(self._days("published/days")), self._waiting())
 
     def _days(self, folder: str) -> set[date]:

@@ -66,3 +66,22 @@ def test_facts_wait_for_their_snapshot(spark, scratch):
     publisher = scorecard.ScorecardPublisher(Tables(spark, base), f"{scratch}/work")
     assert read(publisher, 1, passed_check(2, "P2", 10)) == {(10, "S1", "S1 of 20250409", 2, 100.0), eleventh}
     assert publisher.versions().count() == 3  # only changed rows were published
+
+
+def test_snapshots_are_not_broadcast_by_the_size_of_their_files(spark, scratch, monkeypatch, capsys):
+    base = f"{scratch}/tables"
+    add_snapshot(spark, base, "20250409", "S1")
+    build, plans = scorecard.scorecard_rows, []
+
+    def explained(*args):
+        rows = build(*args)
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return rows
+
+    monkeypatch.setattr(scorecard, "scorecard_rows", explained)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    publisher = scorecard.ScorecardPublisher(Tables(spark, base), f"{scratch}/work")
+    publisher.process("normal_check_cdc", spark.createDataFrame([passed_check(0, "P1", 10)], kpi_stream.RECORD_SCHEMA), 0)
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
