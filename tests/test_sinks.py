@@ -1,8 +1,10 @@
 """Reruns of the table writers over small made-up rows."""
 
 import datetime as dt
+from pathlib import Path
 
 from canteenwatch import jobs
+from canteenwatch.sinks import tables
 from canteenwatch.sinks.tables import KeyedTable, overwrite_days, replace_days
 
 
@@ -45,3 +47,15 @@ def test_a_recomputed_day_without_rows_becomes_empty(spark, scratch):
     assert content(replace_days(rows(), path, span)[0]) == [(1, "a")]
     assert content(replace_days(rows(), path)[0]) == [(1, "a")]
     assert replace_days(rows(), f"{scratch}/none")[1] is None
+
+
+def test_replayed_steps_take_equally_many_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 100)
+    start = dt.datetime(2025, 4, 1)
+    rows = [(i, start + dt.timedelta(minutes=i)) for i in range(1000)]
+    records = spark.createDataFrame(rows, "offset bigint, timestamp timestamp").repartition(7)
+    count = tables.write_slices(records, f"{scratch}/topic", 2)
+    files = sorted(Path(f"{scratch}/topic").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    assert count > 1 and len(files) == 2 * count
+    steps = [{row.offset for row in spark.read.parquet(*map(str, part)).collect()} for part in (files[:count], files[count:])]
+    assert max(steps[0]) < min(steps[1]) and len(steps[0] | steps[1]) == 1000
