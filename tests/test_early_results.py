@@ -69,6 +69,8 @@ def test_people_count_once_across_batches_and_restarts(spark, data_root, scratch
             query.processAllAvailable()
     finally:
         query.stop()
+    # No batch without records, which would read all marks of the open days only to drop those of closed ones
+    assert all(progress.numInputRows for progress in query.recentProgress if "addBatch" in progress.durationMs)
     # Person P0 came again and changed nothing
     assert [c[1:] for c in counted(results)] == [(1, 1), (2, 2), (3, 3)]
     results, query = start()

@@ -59,3 +59,9 @@ def test_replayed_steps_take_equally_many_files(spark, scratch, monkeypatch):
     assert count > 1 and len(files) == 2 * count
     steps = [{row.offset for row in spark.read.parquet(*map(str, part)).collect()} for part in (files[:count], files[count:])]
     assert max(steps[0]) < min(steps[1]) and len(steps[0] | steps[1]) == 1000
+
+
+def test_tasks_can_share_a_replayed_step(spark, scratch):
+    records = spark.range(100_000).selectExpr("id as offset", "timestamp_seconds(1743465600 + id) as timestamp")
+    assert tables.write_slices(records, f"{scratch}/topic", 2) == 2
+    assert len(list(Path(f"{scratch}/topic").glob("*.parquet"))) == 4
